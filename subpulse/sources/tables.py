@@ -127,13 +127,18 @@ def read_raw(spark: SparkSession, base: str, table: str, fmt: str | None = None)
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def strip_ws(col: Column) -> Column:
+    """Remove leading and trailing white space of any kind (spaces, tabs, line breaks)."""
+    return F.regexp_replace(col, r"^\s+|\s+$", "")
+
+
 def canonical(col: Column, values: list[str]) -> Column:
     """Trimmed text mapped to its canonical spelling ignoring case; unknown values kept trimmed."""
     pairs = []
     for v in values:
         pairs += [F.lit(v.lower()), F.lit(v)]
     lookup = F.create_map(*pairs)
-    trimmed = F.trim(col)
+    trimmed = strip_ws(col)
     return F.coalesce(lookup[F.lower(trimmed)], trimmed)
 
 
@@ -147,7 +152,7 @@ def normalise(df: DataFrame, table: str) -> DataFrame:
         elif f.name in coded:
             out.append(canonical(F.col(f.name), coded[f.name]).alias(f.name))
         elif isinstance(f.dataType, T.StringType):
-            out.append(F.trim(F.col(f.name)).alias(f.name))
+            out.append(strip_ws(F.col(f.name)).alias(f.name))
         else:
             out.append(F.col(f.name))
     return df.select(*out)
