@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-OVERALL = ("overall", F.lit("All"))
+OVERALL_NAME, OVERALL_SEGMENT = "overall", "All"
 
 
 def as_segment(c: Column) -> Column:
@@ -32,7 +32,7 @@ def stack_dimensions(df: DataFrame, dims: Sequence[tuple[str, Column]], keep: Se
 def by_dimensions(df: DataFrame, dims: Sequence[tuple[str, Column]], aggs: Sequence[Column],
                   keep: Sequence[str] | None = None, include_overall: bool = True) -> DataFrame:
     """Aggregate df per segment of each dimension; null segments form their own group."""
-    dims = ([OVERALL] if include_overall else []) + list(dims)
+    dims = ([(OVERALL_NAME, F.lit(OVERALL_SEGMENT))] if include_overall else []) + list(dims)
     cols = list(keep) if keep is not None else df.columns
     return stack_dimensions(df, dims, cols).groupBy("dimension", "segment").agg(*aggs)
 
