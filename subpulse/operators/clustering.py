@@ -1,0 +1,131 @@
+"""Multi-start k-means for several k at once, as a distributed Lloyd iteration.
+
+Every iteration is one pass over the points: each task assigns its points
+to the nearest center of every (k, start) center set with numpy and emits
+only per-cluster partial sums, which one small aggregate combines.  The
+center sets (starts x k x dims numbers, fixed by the parameters) travel
+with the task closure; the points never leave the executors.  Seeds come
+from k-means++ on a bounded candidate sample, as k-means|| does.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from subpulse.operators.ranking import hash_uniform
+
+
+def standardise(df: DataFrame, cols: Sequence[str], out: str = "x") -> DataFrame:
+    """Columns scaled to mean 0 and population standard deviation 1, packed as array column out."""
+    stats = df.agg(*[x for c in cols for x in (F.avg(c).alias(f"m_{c}"), F.stddev_pop(c).alias(f"s_{c}"))])
+    j = df.crossJoin(F.broadcast(stats))
+    scaled = [F.try_divide(F.col(c) - F.col(f"m_{c}"), F.col(f"s_{c}")) for c in cols]
+    return j.select(*[c for c in df.columns], F.array(*[F.coalesce(s, F.lit(0.0)) for s in scaled]).alias(out))
+
+
+def _kmeans_pp(cand: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
+    centers = [cand[rng.integers(len(cand))]]
+    d2 = ((cand - centers[0]) ** 2).sum(1)
+    for _ in range(1, k):
+        total = d2.sum()
+        idx = rng.integers(len(cand)) if total <= 0 else rng.choice(len(cand), p=d2 / total)
+        centers.append(cand[idx])
+        d2 = np.minimum(d2, ((cand - cand[idx]) ** 2).sum(1))
+    return np.array(centers)
+
+
+_PARTIAL = T.StructType([
+    T.StructField("combo", T.IntegerType()), T.StructField("cluster", T.IntegerType()),
+    T.StructField("n", T.LongType()), T.StructField("sse", T.DoubleType()),
+    T.StructField("sums", T.ArrayType(T.DoubleType())),
+])
+
+
+def _partials(centers: list[np.ndarray], col: str):
+    def run(batches):
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x = np.stack(pdf[col].to_numpy())
+            rows = []
+            for combo, c in enumerate(centers):
+                d2 = ((x[:, None, :] - c[None, :, :]) ** 2).sum(2)
+                lab = d2.argmin(1)
+                best = d2[np.arange(len(x)), lab]
+                for j in range(len(c)):
+                    m = lab == j
+                    if m.any():
+                        rows.append((combo, j, int(m.sum()), float(best[m].sum()), x[m].sum(0).tolist()))
+            yield pd.DataFrame(rows, columns=["combo", "cluster", "n", "sse", "sums"])
+    return run
+
+
+def _combine(points: DataFrame, centers: list[np.ndarray], col: str) -> dict:
+    part = points.select(col).mapInPandas(_partials(centers, col), _PARTIAL)
+    dims = len(centers[0][0])
+    agg = part.groupBy("combo", "cluster").agg(
+        F.sum("n").alias("n"), F.sum("sse").alias("sse"),
+        F.array(*[F.sum(F.col("sums")[i]) for i in range(dims)]).alias("sums"))
+    return {(r["combo"], r["cluster"]): (r["n"], r["sse"], np.array(r["sums"])) for r in agg.collect()}
+
+
+def multi_start_kmeans(points: DataFrame, ks: Sequence[int], key: str, starts: int = 20, seed: int = 42,
+                       col: str = "x", max_iter: int = 100, tol: float = 1e-9,
+                       candidates: int = 5000) -> dict[int, np.ndarray]:
+    """Best centers (lowest within-cluster sum of squares) per k over `starts` seeded starts.
+
+    Seeding draws from at most `candidates` points chosen by a seeded hash of
+    key; every Lloyd iteration then runs over all points.
+    """
+    cand_rows = (points.select(col, hash_uniform(F.lit(seed), F.col(key)).alias("_u"))
+                 .orderBy("_u").limit(candidates).collect())
+    cand = np.array([r[col] for r in cand_rows], dtype=float)
+    rng = np.random.default_rng(seed)
+    combos = [(k, s) for k in ks for s in range(starts)]
+    centers = [_kmeans_pp(cand, min(k, len(cand)), rng) for k, _ in combos]
+    sse = np.full(len(combos), np.inf)
+    for _ in range(max_iter):
+        stats = _combine(points, centers, col)
+        new_sse = np.zeros(len(combos))
+        moved = 0.0
+        for i, c in enumerate(centers):
+            nxt = c.copy()
+            for j in range(len(c)):
+                if (i, j) in stats:
+                    n, e, s = stats[(i, j)]
+                    nxt[j] = s / n
+                    new_sse[i] += e
+            moved = max(moved, float(np.abs(nxt - c).max()))
+            centers[i] = nxt
+        converged = moved <= tol or np.all(np.abs(sse - new_sse) <= tol * np.maximum(1.0, new_sse))
+        sse = new_sse
+        if converged:
+            break
+    final = _combine(points, centers, col)
+    best: dict[int, tuple[float, np.ndarray]] = {}
+    for i, (k, _) in enumerate(combos):
+        wss = sum(final[(i, j)][1] for j in range(len(centers[i])) if (i, j) in final)
+        if k not in best or wss < best[k][0]:
+            best[k] = (wss, centers[i])
+    return {k: c for k, (_, c) in best.items()}
+
+
+def assign(points: DataFrame, centers: np.ndarray, col: str = "x", out: str = "cluster") -> DataFrame:
+    """Nearest-center label and squared distance for every point."""
+    c = np.asarray(centers, dtype=float)
+
+    @F.pandas_udf(T.StructType([T.StructField("cluster", T.IntegerType()), T.StructField("d2", T.DoubleType())]))
+    def nearest(x: pd.Series) -> pd.DataFrame:
+        arr = np.stack(x.to_numpy()) if len(x) else np.zeros((0, c.shape[1]))
+        d2 = ((arr[:, None, :] - c[None, :, :]) ** 2).sum(2) if len(arr) else np.zeros((0, len(c)))
+        lab = d2.argmin(1) if len(arr) else np.zeros(0, dtype=int)
+        return pd.DataFrame({"cluster": lab.astype("int32"), "d2": d2[np.arange(len(arr)), lab] if len(arr) else []})
+
+    return points.withColumn("_a", nearest(F.col(col))).select(
+        "*", F.col("_a.cluster").alias(out), F.col("_a.d2").alias("d2")).drop("_a")
