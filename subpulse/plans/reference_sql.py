@@ -21,11 +21,15 @@ REFERENCE_QUERIES = [
     "kpi_monthly", "kpi_mrr_by_plan_snapshot", "kpi_support_by_priority", "cohort_retention", "usage_monthly",
     "feature_usage_monthly", "feature_summary", "dq_referential_integrity", "dq_row_counts", "churn_overall",
     "churn_reasons", "segment_thresholds", "segment_profile", "segment_friction_churn", "funnel_stage_counts",
-    "account_survival_curve", "beta_vs_ga_usage", "plan_usage_profile",
+    "account_survival_curve", "beta_vs_ga_usage", "plan_usage_profile", "churn_events_quarterly",
+    "churn_reasons_by_plan", "churn_reason_vs_feedback", "kpi_mrr_by_channel_snapshot", "dq_churn_status_crosstab",
+    "feature_usage_quarterly", "insight_support_priority", "insight_churn_event_intensity", "segment_by_plan",
+    "segment_by_channel", "top_accounts_per_segment",
 ]
 
 # Queries whose SQL reads the account mart CTE.
-NEEDS_MART = {"segment_thresholds", "segment_profile", "segment_friction_churn", "funnel_stage_counts"}
+NEEDS_MART = {"segment_thresholds", "segment_profile", "segment_friction_churn", "funnel_stage_counts",
+              "segment_by_plan", "segment_by_channel", "top_accounts_per_segment"}
 
 
 def _strip(expr: str) -> str:
