@@ -24,12 +24,13 @@ REFERENCE_QUERIES = [
     "account_survival_curve", "beta_vs_ga_usage", "plan_usage_profile", "churn_events_quarterly",
     "churn_reasons_by_plan", "churn_reason_vs_feedback", "kpi_mrr_by_channel_snapshot", "dq_churn_status_crosstab",
     "feature_usage_quarterly", "insight_support_priority", "insight_churn_event_intensity", "segment_by_plan",
-    "segment_by_channel", "top_accounts_per_segment",
+    "segment_by_channel", "top_accounts_per_segment", "insight_industry_churn",
+    "insight_revenue_concentration_by_plan", "churn_reasons_by_quarter", "dq_date_ranges",
 ]
 
 # Queries whose SQL reads the account mart CTE.
 NEEDS_MART = {"segment_thresholds", "segment_profile", "segment_friction_churn", "funnel_stage_counts",
-              "segment_by_plan", "segment_by_channel", "top_accounts_per_segment"}
+              "segment_by_plan", "segment_by_channel", "top_accounts_per_segment", "insight_industry_churn"}
 
 
 def _strip(expr: str) -> str:
