@@ -26,11 +26,13 @@ REFERENCE_QUERIES = [
     "feature_usage_quarterly", "insight_support_priority", "insight_churn_event_intensity", "segment_by_plan",
     "segment_by_channel", "top_accounts_per_segment", "insight_industry_churn",
     "insight_revenue_concentration_by_plan", "churn_reasons_by_quarter", "dq_date_ranges",
+    "insight_engagement_vs_churn",
 ]
 
 # Queries whose SQL reads the account mart CTE.
 NEEDS_MART = {"segment_thresholds", "segment_profile", "segment_friction_churn", "funnel_stage_counts",
-              "segment_by_plan", "segment_by_channel", "top_accounts_per_segment", "insight_industry_churn"}
+              "segment_by_plan", "segment_by_channel", "top_accounts_per_segment", "insight_industry_churn",
+              "insight_engagement_vs_churn"}
 
 
 def _strip(expr: str) -> str:
