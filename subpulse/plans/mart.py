@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from subpulse import config
 from subpulse.functions.common import band, lit_date, quarter_label, safe_div
+from subpulse.operators.quantiles import exact_percentiles
 from subpulse.sources.tables import Tables, load_tables
 
 MART_COLUMNS = [
@@ -116,14 +117,25 @@ def ticket_rollup(tickets: DataFrame) -> DataFrame:
 
 
 def mart_thresholds(base: DataFrame) -> DataFrame:
-    """Interpolated percentiles that define bands, segments and friction (one row)."""
-    u, b, e = F.col("total_usage_count"), F.col("distinct_features"), F.col("error_rate")
-    return base.agg(
-        F.percentile(u, 0.25).alias("usage_p25"), F.percentile(u, 0.5).alias("usage_p50"),
-        F.percentile(u, 0.75).alias("usage_p75"),
-        F.percentile(b, 0.25).alias("breadth_p25"), F.percentile(b, 0.5).alias("breadth_p50"),
-        F.percentile(b, 0.75).alias("breadth_p75"),
-        F.percentile(e, 0.75).alias("error_rate_p75"),
+    """Interpolated percentiles that define bands, segments and friction (one row).
+
+    The three measures are stacked into one long column and cut in a single
+    distributed pass, so no task holds every account's value.
+    """
+    measures = {"usage": "total_usage_count", "breadth": "distinct_features", "error_rate": "error_rate"}
+    long = base.select(F.explode(F.array(*[
+        F.struct(F.lit(k).alias("measure"), F.col(c).cast("double").alias("value")) for k, c in measures.items()
+    ])).alias("m")).select("m.*")
+    q = exact_percentiles(long, "value", [0.25, 0.5, 0.75], ["p25", "p50", "p75"], group=["measure"])
+
+    def pick(measure: str, col: str, name: str):
+        return F.max(F.when(F.col("measure") == measure, F.col(col))).alias(name)
+
+    return q.agg(
+        pick("usage", "p25", "usage_p25"), pick("usage", "p50", "usage_p50"), pick("usage", "p75", "usage_p75"),
+        pick("breadth", "p25", "breadth_p25"), pick("breadth", "p50", "breadth_p50"),
+        pick("breadth", "p75", "breadth_p75"),
+        pick("error_rate", "p75", "error_rate_p75"),
     )
 
 
