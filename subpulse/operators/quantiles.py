@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on keys treating null keys as equal; the right side's key columns are dropped."""
     if not keys:
         return left.crossJoin(right)
@@ -47,7 +47,7 @@ def exact_percentiles(df: DataFrame, value: str | Column, probs: Sequence[float]
 
     cut_probs = [i / buckets for i in range(1, buckets)]
     cuts = hist.groupBy(*g).agg(F.percentile_approx("_v", cut_probs, 10_000).alias("_cuts"))
-    keyed = _null_safe_join(hist, cuts, g)
+    keyed = null_safe_join(hist, cuts, g)
     keyed = keyed.select(*g, "_v", "_c", F.size(F.filter("_cuts", lambda x: x < F.col("_v"))).alias("_b"))
 
     totals = keyed.groupBy(*g, "_b").agg(F.sum("_c").alias("_bc"))
@@ -61,7 +61,7 @@ def exact_percentiles(df: DataFrame, value: str | Column, probs: Sequence[float]
     running = F.sum("_c").over(Window.partitionBy(*g, "_b").orderBy("_v")
                                .rowsBetween(Window.unboundedPreceding, 0))
     ranked = keyed.select(*g, "_b", "_v", "_c", running.alias("_run"))
-    ranked = _null_safe_join(ranked, offsets, [*g, "_b"])
+    ranked = null_safe_join(ranked, offsets, [*g, "_b"])
     start = F.col("_off") + F.col("_run") - F.col("_c")
     end = start + F.col("_c")
 
@@ -79,3 +79,19 @@ def exact_percentiles(df: DataFrame, value: str | Column, probs: Sequence[float]
         lo_v, hi_v, frac = F.col(f"_lo{i}"), F.col(f"_hi{i}"), F.col(f"_f{i}")
         cols.append(F.when(frac == 0, lo_v).otherwise((F.lit(1.0) - frac) * lo_v + frac * hi_v).alias(name))
     return out.select(*g, *cols)
+
+
+def medians_by(df: DataFrame, group: Sequence[str], measures: dict[str, str | Column],
+               prob: float = 0.5) -> DataFrame:
+    """One row per group with the ``prob`` percentile of each measure, one column per measure.
+
+    The measures are stacked into one long column first, so every measure of
+    every group is cut in the same distributed pass.  A measure with no
+    non-null value in a group is null.
+    """
+    g = list(group)
+    long = df.select(*g, F.explode(F.array(*[
+        F.struct(F.lit(name).alias("_measure"), (F.col(c) if isinstance(c, str) else c).cast("double").alias("_value"))
+        for name, c in measures.items()])).alias("_m")).select(*g, "_m._measure", "_m._value")
+    q = exact_percentiles(long, "_value", [prob], ["_q"], group=[*g, "_measure"])
+    return q.groupBy(*g).agg(*[F.max(F.when(F.col("_measure") == name, F.col("_q"))).alias(name) for name in measures])

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from subpulse import config
 from subpulse.functions.common import quarter_label, safe_div, share, wilson_interval
 from subpulse.operators.dimensions import by_dimensions
+from subpulse.operators.quantiles import medians_by, null_safe_join
 from subpulse.plans.cleaning import distinct_events
 from subpulse.plans.mart import account_mart
 from subpulse.sources.sinks import write_table
@@ -125,15 +126,19 @@ def reasons_by_quarter_of(t: Tables) -> DataFrame:
 
 
 def churned_vs_retained_of(mart: DataFrame) -> DataFrame:
-    return mart.groupBy("churn_flag").agg(
+    medians = medians_by(mart, ["churn_flag"], {"median_usage_count": "total_usage_count",
+                                                "median_distinct_features": "distinct_features"})
+    g = mart.groupBy("churn_flag").agg(
         F.count(F.lit(1)).alias("accounts"),
-        F.percentile("total_usage_count", 0.5).alias("median_usage_count"),
-        F.percentile("distinct_features", 0.5).alias("median_distinct_features"),
         F.avg("error_rate").alias("mean_error_rate"), F.avg("n_tickets").cast("double").alias("mean_tickets"),
         share(F.col("any_escalation")).alias("escalation_share"),
         F.avg("avg_satisfaction").alias("mean_account_csat"), F.avg("seats").cast("double").alias("mean_seats"),
         F.avg("n_upgrades").cast("double").alias("mean_upgrades"),
         F.avg("n_downgrades").cast("double").alias("mean_downgrades"))
+    g = null_safe_join(g, medians, ["churn_flag"], "left")
+    return g.select("churn_flag", "accounts", "median_usage_count", "median_distinct_features", "mean_error_rate",
+                    "mean_tickets", "escalation_share", "mean_account_csat", "mean_seats", "mean_upgrades",
+                    "mean_downgrades")
 
 
 def enriched_events_of(t: Tables, mart: DataFrame) -> DataFrame:

@@ -63,3 +63,27 @@ def test_heavy_duplicates_in_one_group(spark):
     assert got["hot"]["lo"] == pytest.approx(_brute(values, 0.001))
     assert got["hot"]["mid"] == 5.0
     assert got["cold"]["mid"] == 1.0
+
+
+def test_profile_medians_match_pandas(spark, odd):
+    from subpulse.plans.churn import churned_vs_retained_of
+    from subpulse.plans.mart import account_mart
+    from subpulse.plans.statistics import NUMERIC_FEATURES, numeric_comparison_of
+    from subpulse.sources.tables import load_tables
+
+    mart = account_mart(load_tables(spark, odd)).cache()
+    pdf = mart.select("churn_flag", *NUMERIC_FEATURES).toPandas()
+
+    got = {r["churn_flag"]: r for r in churned_vs_retained_of(mart).collect()}
+    for flag, part in pdf.groupby("churn_flag", dropna=False):
+        assert got[flag]["accounts"] == len(part)
+        assert got[flag]["median_usage_count"] == pytest.approx(part["total_usage_count"].astype(float).median())
+        assert got[flag]["median_distinct_features"] == pytest.approx(part["distinct_features"].astype(float).median())
+
+    cmp = {r["feature"]: r for r in numeric_comparison_of(mart).collect()}
+    for f in NUMERIC_FEATURES:
+        churned = pdf.loc[pdf["churn_flag"].eq(True), f].astype(float).dropna()
+        retained = pdf.loc[pdf["churn_flag"].eq(False), f].astype(float).dropna()
+        assert cmp[f]["median_churned"] == pytest.approx(churned.median())
+        assert cmp[f]["median_retained"] == pytest.approx(retained.median())
+    mart.unpersist()
