@@ -1,13 +1,14 @@
-"""Exact interpolated percentiles without holding a whole group in one task.
+"""Exact order statistics without sorting a whole group in one task.
 
 Spark's exact ``percentile`` aggregate keeps every distinct value of a group
-in one buffer.  Here values are first counted per distinct value; each
-group's distinct values are cut into buckets at approximate quantiles (a
-bounded sketch, used only to balance the buckets, so the answer stays
-exact); running counts are taken inside each (group, bucket) window and
-shifted by bucket offsets from a small frame.  The values at ranks
-floor((n - 1) p) and the next one are then picked and interpolated the same
-way ``percentile`` and SQL ``quantile_cont`` do.
+in one buffer, and a window ordered within a group runs the whole group in
+one task.  Here values are first counted per distinct value; each group's
+distinct values are cut into ranges at approximate quantiles (a bounded
+sketch, used only to balance the work, so answers stay exact); running
+totals are taken inside each (group, range) window and shifted by range
+offsets from a small frame.  Percentiles then pick the values at ranks
+floor((n - 1) p) and the next one and interpolate them the way ``percentile``
+and SQL ``quantile_cont`` do; rank tests use the running totals as mid-ranks.
 """
 
 from __future__ import annotations
@@ -29,6 +30,34 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return joined.drop(*[f"_rk_{i}" for i in range(len(keys))])
 
 
+def cumulative_below(hist: DataFrame, group: Sequence[str], order: str, sums: Sequence[str],
+                     buckets: int = 64) -> DataFrame:
+    """Add ``below_<c>``: the total of ``c`` over rows of the same group with a smaller ``order``.
+
+    ``hist`` holds one row per (group, non-null order value).  Each group's
+    values are cut into ``buckets`` ranges at approximate quantiles (a bounded
+    sketch that only balances the work; the totals stay exact).  Running sums
+    are taken inside each (group, range) window, in parallel, and shifted by
+    the totals of the lower ranges, which come from a frame of at most
+    ``buckets`` rows per group.  No task sorts a whole group.
+    """
+    g = list(group)
+    cols = hist.columns
+    cut_probs = [i / buckets for i in range(1, buckets)]
+    cuts = hist.groupBy(*g).agg(F.percentile_approx(order, cut_probs, 10_000).alias("_cuts"))
+    keyed = null_safe_join(hist, cuts, g)
+    keyed = keyed.select(*cols, F.size(F.filter("_cuts", lambda x: x < F.col(order))).alias("_b"))
+
+    totals = keyed.groupBy(*g, "_b").agg(*[F.sum(c).alias(f"_bt_{c}") for c in sums])
+    lower = Window.partitionBy(*g).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*g, "_b", *[F.coalesce(F.sum(f"_bt_{c}").over(lower), F.lit(0)).alias(f"_off_{c}")
+                                        for c in sums])
+    inner = Window.partitionBy(*g, "_b").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    ranked = keyed.select(*cols, "_b", *[F.coalesce(F.sum(c).over(inner), F.lit(0)).alias(f"_in_{c}") for c in sums])
+    ranked = null_safe_join(ranked, offsets, [*g, "_b"])
+    return ranked.select(*cols, *[(F.col(f"_off_{c}") + F.col(f"_in_{c}")).alias(f"below_{c}") for c in sums])
+
+
 def exact_percentiles(df: DataFrame, value: str | Column, probs: Sequence[float], names: Sequence[str],
                       group: Sequence[str] = (), weight: str | Column | None = None,
                       buckets: int = 64) -> DataFrame:
@@ -44,25 +73,9 @@ def exact_percentiles(df: DataFrame, value: str | Column, probs: Sequence[float]
     d = (df.select(*g, v.cast("double").alias("_v"), w.cast("long").alias("_w"))
          .filter(F.col("_v").isNotNull() & (F.col("_w") > 0)))
     hist = d.groupBy(*g, "_v").agg(F.sum("_w").alias("_c"))
-
-    cut_probs = [i / buckets for i in range(1, buckets)]
-    cuts = hist.groupBy(*g).agg(F.percentile_approx("_v", cut_probs, 10_000).alias("_cuts"))
-    keyed = null_safe_join(hist, cuts, g)
-    keyed = keyed.select(*g, "_v", "_c", F.size(F.filter("_cuts", lambda x: x < F.col("_v"))).alias("_b"))
-
-    totals = keyed.groupBy(*g, "_b").agg(F.sum("_c").alias("_bc"))
-    per_group = Window.partitionBy(*g)
-    offsets = totals.select(
-        *g, "_b",
-        F.coalesce(F.sum("_bc").over(per_group.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)).alias("_off"),
-        F.sum("_bc").over(per_group).alias("_n"))
-
-    running = F.sum("_c").over(Window.partitionBy(*g, "_b").orderBy("_v")
-                               .rowsBetween(Window.unboundedPreceding, 0))
-    ranked = keyed.select(*g, "_b", "_v", "_c", running.alias("_run"))
-    ranked = null_safe_join(ranked, offsets, [*g, "_b"])
-    start = F.col("_off") + F.col("_run") - F.col("_c")
+    ranked = cumulative_below(hist, g, "_v", ["_c"], buckets)
+    ranked = null_safe_join(ranked, hist.groupBy(*g).agg(F.sum("_c").alias("_n")), g)
+    start = F.col("below__c")
     end = start + F.col("_c")
 
     aggs = []

@@ -87,3 +87,17 @@ def test_profile_medians_match_pandas(spark, odd):
         assert cmp[f]["median_churned"] == pytest.approx(churned.median())
         assert cmp[f]["median_retained"] == pytest.approx(retained.median())
     mart.unpersist()
+
+
+def test_cumulative_below_matches_brute_force(spark, rows):
+    from subpulse.operators.quantiles import cumulative_below
+
+    df = spark.createDataFrame(rows, "g string, v double, w int").filter("v is not null")
+    hist = df.groupBy("g", "v").agg(F.sum("w").alias("s"), F.count(F.lit(1)).alias("n"))
+    for buckets in (1, 5):
+        got = cumulative_below(hist, ["g"], "v", ["s", "n"], buckets).collect()
+        assert len(got) == hist.count()
+        for r in got:
+            same = [(v, w) for g, v, w in rows if g == r["g"] and v is not None and v < r["v"]]
+            assert r["below_s"] == sum(w for _, w in same)
+            assert r["below_n"] == len(same)
