@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from subpulse import config
 from subpulse.functions.common import band, lit_date, quarter_label, safe_div
 from subpulse.operators.quantiles import exact_percentiles
+from subpulse.session import materialize
 from subpulse.sources.tables import Tables, load_tables
 
 MART_COLUMNS = [
@@ -140,7 +141,19 @@ def mart_thresholds(base: DataFrame) -> DataFrame:
 
 
 def account_mart(tables: Tables, snapshot=config.SNAPSHOT) -> DataFrame:
-    """Wide account mart with every per-account attribute the analyses use."""
+    """Wide account mart with every per-account attribute the analyses use.
+
+    The account-grain rows and the one-row thresholds are written once to
+    the checkpoint folder and reused by every later call on the same tables,
+    so a job that reads the mart several times scans the usage table once.
+    """
+    key = ("account_mart", str(snapshot))
+    if key not in tables.derived:
+        tables.derived[key] = _account_mart(tables, snapshot)
+    return tables.derived[key]
+
+
+def _account_mart(tables: Tables, snapshot) -> DataFrame:
     a = tables.accounts.select(
         "account_id", "account_name", "plan_tier", "industry", "country", "referral_source",
         "churn_flag", "signup_date", "seats", "is_trial",
@@ -157,7 +170,8 @@ def account_mart(tables: Tables, snapshot=config.SNAPSHOT) -> DataFrame:
             .withColumn("csat_responses", F.coalesce(F.col("csat_responses"), F.lit(0)).cast("long"))
             .withColumn("total_duration_hours",
                         F.when(F.col("total_usage_count").isNotNull(), F.col("total_duration_hours"))))
-    th = F.broadcast(mart_thresholds(base))
+    base = materialize(base)
+    th = F.broadcast(materialize(mart_thresholds(base)))
     m = base.crossJoin(th)
     usage, breadth = F.col("total_usage_count"), F.col("distinct_features")
     segment = (F.when((usage >= F.col("usage_p75")) & (breadth >= F.col("breadth_p75")), F.lit(config.SEGMENT_POWER))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs depend on for correct results (UTC timestamps, ANSI
 # arithmetic) and for scale (AQE with skew-join splitting and partition
@@ -29,6 +29,8 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
     for key, value in REQUIRED_CONF.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.ui.enabled", "false")
+    # Checkpoint files of frames that are no longer referenced are removed.
+    builder = builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra or {}).items():
@@ -55,8 +57,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
     runs and tests) a fresh scratch folder is created and registered.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
-    if not current:
-        current = spark.sparkContext.getCheckpointDir()
+    if current:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(current)
+        return current
+    current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
     if not spark.sparkContext.master.startswith("local"):
@@ -71,3 +76,15 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder name under the shared checkpoint folder."""
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/{name}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and return a frame that reads it back.
+
+    Used for small-grain tables (one row per account, one summary row) that
+    several parts of one plan read: later reads start from the written rows,
+    so the large tables under them are scanned once, and the lineage is cut
+    so a lost executor does not recompute from the raw tables.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -10,7 +10,7 @@ is ever dropped by normalisation.
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -172,6 +172,7 @@ class Tables:
     feature_usage: DataFrame
     support_tickets: DataFrame
     churn_events: DataFrame
+    derived: dict = field(default_factory=dict, repr=False, compare=False)
 
     def get(self, name: str) -> DataFrame:
         return getattr(self, name)
