@@ -101,3 +101,20 @@ def test_cumulative_below_matches_brute_force(spark, rows):
             same = [(v, w) for g, v, w in rows if g == r["g"] and v is not None and v < r["v"]]
             assert r["below_s"] == sum(w for _, w in same)
             assert r["below_n"] == len(same)
+
+
+def test_iqr_outliers_match_pandas(spark, odd):
+    from subpulse.plans.quality import IQR_COLUMNS, iqr_outliers_of
+    from subpulse.sources.tables import load_tables
+
+    t = load_tables(spark, odd)
+    got = {(r["table_name"], r["column_name"]): r for r in iqr_outliers_of(t).collect()}
+    assert len(got) == len(IQR_COLUMNS)
+    for table, col in IQR_COLUMNS:
+        values = t.get(table).select(F.col(col).cast("double").alias("v")).toPandas()["v"].dropna()
+        r = got[(table, col)]
+        assert r["n_values"] == len(values)
+        q1, q3 = values.quantile(0.25), values.quantile(0.75)
+        fence = q3 + 1.5 * (q3 - q1)
+        assert r["q1"] == pytest.approx(q1) and r["q3"] == pytest.approx(q3)
+        assert r["n_outliers"] == int((values > fence).sum())
