@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from subpulse.session import materialize
+
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on keys treating null keys as equal; the right side's key columns are dropped."""
@@ -39,10 +41,13 @@ def cumulative_below(hist: DataFrame, group: Sequence[str], order: str, sums: Se
     sketch that only balances the work; the totals stay exact).  Running sums
     are taken inside each (group, range) window, in parallel, and shifted by
     the totals of the lower ranges, which come from a frame of at most
-    ``buckets`` rows per group.  No task sorts a whole group.
+    ``buckets`` rows per group.  No task sorts a whole group.  The histogram
+    is read several times, so it is written once to the checkpoint folder
+    first and the rows under it are scanned only once.
     """
     g = list(group)
     cols = hist.columns
+    hist = materialize(hist)
     cut_probs = [i / buckets for i in range(1, buckets)]
     cuts = hist.groupBy(*g).agg(F.percentile_approx(order, cut_probs, 10_000).alias("_cuts"))
     keyed = null_safe_join(hist, cuts, g)
@@ -74,7 +79,8 @@ def exact_percentiles(df: DataFrame, value: str | Column, probs: Sequence[float]
          .filter(F.col("_v").isNotNull() & (F.col("_w") > 0)))
     hist = d.groupBy(*g, "_v").agg(F.sum("_w").alias("_c"))
     ranked = cumulative_below(hist, g, "_v", ["_c"], buckets)
-    ranked = null_safe_join(ranked, hist.groupBy(*g).agg(F.sum("_c").alias("_n")), g)
+    sizes = ranked.groupBy(*g).agg(F.max(F.col("below__c") + F.col("_c")).alias("_n"))
+    ranked = null_safe_join(ranked, sizes, g)
     start = F.col("below__c")
     end = start + F.col("_c")
 
