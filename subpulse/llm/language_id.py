@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import itertools
 from collections.abc import Iterator
+from multiprocessing.pool import ThreadPool
 
 import numpy as np
 import pyarrow as pa
@@ -87,13 +88,17 @@ def fit(training: DataFrame, text: str = "text", language: str = "lang", per_lan
 
     rows = (sample.mapInArrow(features, "lang string, values array<double>").repartition(4)
             .select("lang", array_to_vector("values").alias("features")).persist())
-    for bit in range(code.shape[1]):
+
+    def train(bit: int) -> None:
         positive = [x for x, c in zip(languages, code[:, bit]) if c > 0]
         marked = rows.withColumn("label", F.col("lang").isin(positive).cast("double"))
         found = LogisticRegression(maxIter=12, regParam=1e-4, standardization=False).fit(marked)
         model["weights"][:, bit] = found.coefficients.toArray()
         model["bias"][bit] = np.clip(found.intercept, -50, 50)
         model["trust"][bit] = max(2 * found.summary.accuracy - 1, 0.01)
+
+    with ThreadPool(4) as pool:  # the fits are many short jobs, which Spark runs side by side
+        pool.map(train, range(code.shape[1]))
     rows.unpersist()
     return model
 
@@ -140,6 +145,13 @@ def identify(docs: DataFrame, model: dict, text: str = "text", keep: list[str] |
     return found.select(*[F.col(f"c{i}").alias(c) for i, c in enumerate(names)], *added)
 
 
+def drop_unidentified(docs: DataFrame, text: str = "text", language: str = "lang") -> DataFrame:
+    """``docs`` without the rows whose text has no letter; the model learns from the rows' own ``language``."""
+    names = docs.columns
+    return identify(docs.withColumn("_text", F.col(text)), fit(docs, text, language), text="_text", keep=names).filter(
+        F.col("lang_pred") != UNKNOWN).select(*names)
+
+
 def predict_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted language of every document; one document in four is held out of training."""
     docs = table(spark, folder, "documents").select("doc_id", "text", "lang")

@@ -65,7 +65,7 @@ def _signatures(values: np.ndarray, at: np.ndarray) -> np.ndarray:
 
 
 def sketch(docs: DataFrame, n: int) -> DataFrame:
-    """doc_id, n_shingles, class_key and signature of every row of ``docs`` (doc_id, text)."""
+    """doc_id, text_key, n_shingles, class_key and signature of every row of ``docs`` (doc_id, text)."""
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
@@ -73,10 +73,11 @@ def sketch(docs: DataFrame, n: int) -> DataFrame:
             full = iter(_signatures(values, at))
             signature = [next(full) if size else None for size in np.diff(at)]
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array(np.diff(at)), pa.array(_class_keys(values, at), pa.binary()), pa.array(signature, pa.list_(pa.int32()))],
-                ["doc_id", "n_shingles", "class_key", "signature"])
+                [part.column("doc_id"), part.column("text_key"), pa.array(np.diff(at)), pa.array(_class_keys(values, at), pa.binary()), pa.array(signature, pa.list_(pa.int32()))],
+                ["doc_id", "text_key", "n_shingles", "class_key", "signature"])
 
-    return docs.select("doc_id", "text").mapInArrow(compute, "doc_id long, n_shingles long, class_key binary, signature array<int>")
+    return docs.select("doc_id", "text", F.xxhash64("text").alias("text_key")).mapInArrow(
+        compute, "doc_id long, text_key long, n_shingles long, class_key binary, signature array<int>")
 
 
 def _agreeing(pairs: DataFrame, classes: DataFrame) -> DataFrame:
@@ -158,11 +159,12 @@ def _mixed_pairs(posts: DataFrame) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
-    """doc_id, n_shingles, component_id, kept for every row of ``docs`` (doc_id, text; more columns are ignored).
+    """doc_id, n_shingles, component_id, kept, text_key, leads for every row of ``docs`` (doc_id, text).
 
     Two texts are linked if 100 * intersection >= percent * union of their sets of
     ``n``-word shingles. component_id is the smallest doc_id reachable over links;
-    kept marks its row. A null text or one without words has no shingle and is its own
+    kept marks its row, and leads does too, but marks one text where several share that
+    doc_id. text_key is a hash of the text. More columns are ignored. A null text or one without words has no shingle and is its own
     component. Repeated rows get equal results; a null doc_id never is the smallest.
     """
     bounded_batches(docs.sparkSession)
@@ -190,11 +192,24 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
         roots = stored(connected(links), "roots")
 
     placed = _with_roots(classes.select("node", "class_key", "first_id"), roots)
-    component = placed.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    ids = placed.join(component, "root").select("class_key", "component_id")
-    empty = rows.filter("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
-    full = rows.filter("n_shingles > 0").join(ids, "class_key").select("doc_id", "n_shingles", "component_id")
-    return full.union(empty).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+    lead = F.struct(F.col("first_id").isNull(), "first_id", "class_key")
+    component = placed.groupBy("root").agg(F.min("first_id").alias("component_id"), F.min_by("class_key", lead).alias("lead"))
+    ids = placed.join(component, "root").select("class_key", "component_id", (F.col("class_key") == F.col("lead")).alias("leads"))
+    empty = rows.filter("n_shingles = 0").select("doc_id", "text_key", "n_shingles", F.col("doc_id").alias("component_id"), F.lit(True).alias("leads"))
+    full = rows.filter("n_shingles > 0").join(ids, "class_key").select("doc_id", "text_key", "n_shingles", "component_id", "leads")
+    kept = F.col("doc_id").eqNullSafe(F.col("component_id"))
+    return full.union(empty).select("doc_id", "n_shingles", "component_id", kept.alias("kept"), "text_key", (kept & F.col("leads")).alias("leads"))
+
+
+def drop_near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` (doc_id, text and any other columns) with one row of each near-duplicate component.
+
+    Rows that repeat a doc_id with its text count as copies.
+    """
+    found = near_duplicates(docs, n, percent).filter("leads").groupBy("doc_id", "text_key").agg(F.count("*").alias("rows"))
+    found = stored(found.select(F.struct("doc_id", "text_key", "rows").alias("_keep")), "kept")
+    kept = docs.join(found, F.col("doc_id").eqNullSafe(F.col("_keep.doc_id")) & (F.xxhash64("text") == F.col("_keep.text_key"))).select(docs["*"])
+    return kept if found.filter("_keep.rows > 1").isEmpty() else kept.dropDuplicates(["doc_id", "text"])
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
