@@ -3,14 +3,18 @@
 Documents with the same set of word shingles form one class, so copies are never
 compared. Each class has a signature of COORDINATES minima and is posted under its
 (coordinate, value) pairs. Two classes are candidates if they agree on MATCHES
-coordinates; sets as similar as 0.8 agree less often about twice in a million.
+coordinates; sets as similar as 0.8 agree less often a few times in a million.
 
 - Prefix: of a class's n values that any other class shares, two classes with
   MATCHES agreements must meet in the n - MATCHES + 1 least frequent ones. Only
   those are posted, so values that very many documents share are skipped.
+- Overlap: shingles that only one posted class has can't be shared. Pairs whose other
+  shingles are too few for the required similarity are never formed.
 - Merging: within a posting list every member is first compared with one pivot.
-  Confirmed links join classes to components. Lists whose members then lie in one
-  component are skipped; in the others, every pair from two components is compared.
+  Confirmed links join classes to components. Then every class outside a large
+  component that might link to it is searched in an index of the component's members,
+  and one link is enough. Lists whose other members lie in one component are skipped;
+  in the rest, every pair from two components is compared.
 
 So no list is expanded to all its pairs, and still no link between components is lost.
 Candidates are confirmed on their full shingle sets.
@@ -21,6 +25,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +33,8 @@ from pyspark.sql import functions as F
 from subpulse.llm.components import connected, stored
 from subpulse.llm.words import LOWER, Sequences, bounded_batches, find_words, mix, slices, table
 
-COORDINATES, MATCHES = 32, 14
+COORDINATES, MATCHES = 64, 35
+LARGE, PART = 64, 1000
 _SEEDS = np.random.default_rng(5).integers(1, 2**63, (2, COORDINATES), dtype=np.int64).astype(np.uint64)
 
 
@@ -121,41 +127,110 @@ def _full_sets(docs: DataFrame, classes: DataFrame, n: int) -> DataFrame:
     return rows.select("text", "node", "class_key").mapInArrow(compute, "node long, members binary").filter("members is not null")
 
 
+def _tokens(classes: DataFrame) -> DataFrame:
+    """node, token: the (coordinate, value) pairs of each signature as one number."""
+    return classes.select("node", F.posexplode("signature").alias("place", "value")).select(
+        "node", F.expr("shiftleft(cast(place as long), 32) | (cast(value as long) & 4294967295)").alias("token"))
+
+
 def _posts(classes: DataFrame) -> DataFrame:
     """token, node: each class under the least frequent of its coordinate values, as many as the prefix rule asks for."""
-    values = classes.select("node", F.posexplode("signature").alias("place", "value")).select(
-        "node", F.expr("shiftleft(cast(place as long), 32) | (cast(value as long) & 4294967295)").alias("token"))
+    values = _tokens(classes)
     shared = values.groupBy("token").agg(F.count("*").alias("n")).filter("n > 1")
     ordered = values.join(shared, "token").groupBy("node").agg(F.array_sort(F.collect_list(F.struct("n", "token"))).alias("x"))
     prefix = F.slice("x", 1, F.size("x") - (MATCHES - 1))
     return ordered.filter(F.size("x") >= MATCHES).select("node", F.explode(prefix).alias("p")).select("p.token", "node")
 
 
+def _overlaps(sets: DataFrame) -> DataFrame:
+    """node, n, shared: the size of each set, and how many of its members another set has too."""
+
+    def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for begin in range(0, batch.num_rows, 200):
+                part = batch.slice(begin, 200)
+                found = [np.frombuffer(m.as_buffer(), np.int64) for m in part.column("members")]
+                nodes = np.repeat(part.column("node").to_numpy(), [len(m) for m in found])
+                yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(np.concatenate(found))], ["node", "member"])
+
+    owners = sets.mapInArrow(members, "node long, member long").groupBy("member").agg(F.min("node").alias("node"), F.max("node").alias("other"))
+    alone = owners.filter("node = other").groupBy("node").agg(F.count("*").alias("alone"))
+    sizes = sets.select("node", (F.length("members") / 8).cast("long").alias("n")).distinct()
+    return sizes.join(alone, "node", "left").select("node", "n", (F.col("n") - F.coalesce("alone", F.lit(0))).alias("shared"))
+
+
 def _with_roots(frame: DataFrame, roots: DataFrame | None) -> DataFrame:
     if roots is None:
         return frame.withColumn("root", F.col("node"))
     return frame.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
 
-def _pivot_pairs(posts: DataFrame, turn: int) -> DataFrame:
+def _able(percent: int) -> str:
+    """SQL condition: two sets x and y have enough shared members for the required similarity."""
+    return f"{100 + percent} * least(x.shared, y.shared) >= {percent} * (x.n + y.n)"
+
+
+def _pivot_pairs(posts: DataFrame, turn: int, percent: int) -> DataFrame:
     """Each member of a posting list with the list's pivot, if they lie in two components."""
-    order = F.xxhash64("node", F.col("token") % 8, F.lit(turn))
-    pivots = posts.groupBy("token").agg(F.min_by(F.struct("node", "root"), order).alias("p"))
-    return (posts.join(pivots, "token").filter("root <> p.root")
-            .select(F.col("p.node").alias("a"), F.col("node").alias("b")).distinct())
+    order = F.struct(-F.col("shared") / F.col("n"), F.xxhash64("node", F.col("token") % 8, F.lit(turn)))
+    member = F.struct("node", "root", "n", "shared")
+    pivots = posts.groupBy("token").agg(F.min_by(member, order).alias("y"))
+    return (posts.select("token", member.alias("x")).join(pivots, "token").filter(f"x.root <> y.root and {_able(percent)}")
+            .select(F.col("y.node").alias("a"), F.col("x.node").alias("b")).distinct())
+
 
+def _component_links(posted: DataFrame, large: DataFrame, roots: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) from other classes into the components ``large`` (root, n), one at most for each part of a component.
 
-def _mixed_pairs(posts: DataFrame) -> DataFrame:
+    A class can only link to a component whose members together hold MATCHES of its coordinate values.
+    """
+    parts = large.select("root", F.ceil(F.col("n") / PART).alias("parts"))
+    tokens = _with_roots(_tokens(posted), roots)
+    held = tokens.join(parts.select("root"), "root", "left_semi").select("token", F.col("root").alias("home")).distinct()
+    asks = tokens.join(held, "token").filter("root <> home").groupBy("node", "home").count().filter(F.col("count") >= MATCHES)
+    asks = asks.join(parts.withColumnRenamed("root", "home"), "home").select(
+        "node", F.col("home").alias("root"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")).join(sets, "node")
+    members = roots.join(parts, "root").select("node", "root", F.pmod(F.xxhash64("node"), F.col("parts")).alias("part")).join(sets, "node")
+    members = members.select(F.col("root").alias("home"), F.col("part").alias("home_part"), F.col("node").alias("member"), F.col("members").alias("held"))
+
+    def search(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        found = []
+        if len(left) and len(right):
+            held = [np.frombuffer(m, np.uint64) for m in right["held"]]
+            size, nodes = np.array([len(m) for m in held]), right["member"].to_numpy()
+            index, owner = np.concatenate(held), np.repeat(np.arange(len(held)), size)
+            order = np.argsort(index, kind="stable")
+            index, owner = index[order], owner[order]
+            for node, members in zip(left["node"], left["members"]):
+                own = np.frombuffer(members, np.uint64)
+                begin, end = np.searchsorted(index, own, "left"), np.searchsorted(index, own, "right")
+                count = end - begin
+                at = np.repeat(begin - np.cumsum(count) + count, count) + np.arange(count.sum())
+                both = np.bincount(owner[at], minlength=len(held))
+                hits = np.flatnonzero(100 * both >= percent * (len(own) + size - both))
+                if len(hits):
+                    found.append((node, nodes[hits[0]]))
+        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+
+    return asks.groupBy("root", "part").cogroup(members.groupBy("home", "home_part")).applyInPandas(search, "a long, b long")
+
+
+def _mixed_pairs(posts: DataFrame, percent: int) -> DataFrame:
     """Every pair from two components that meets in a posting list.
 
-    Members of a list's largest component are never paired with each other.
+    Members of a list's largest component are never paired with each other, and a pair
+    that shares several lists is only formed in that of its smallest common token.
     """
     parts = posts.groupBy("token", "root").agg(F.count("*").alias("n")).groupBy("token").agg(
         F.max_by("root", F.struct("n", "root")).alias("main"), F.count("*").alias("parts")).filter("parts > 1")
     mixed = posts.join(parts.select("token", "main"), "token")
-    few = mixed.filter("root <> main").select("token", F.col("node").alias("x"), F.col("root").alias("x_root"))
-    return (few.join(mixed, "token").filter("x_root <> root and (root = main or x < node)")
-            .select(F.least("x", "node").alias("a"), F.greatest("x", "node").alias("b")).distinct())
+    mixed = mixed.join(mixed.groupBy("node").agg(F.collect_set("token").alias("tokens")), "node").select(
+        "token", F.struct("node", "root", "n", "shared", "main", "tokens").alias("y"))
+    few = mixed.filter("y.root <> y.main").select("token", F.col("y").alias("x"))
+    same = F.expr(f"l.token = r.token and x.root <> y.root and (y.root = y.main or x.node < y.node) and {_able(percent)} "
+                  "and l.token = array_min(array_intersect(x.tokens, y.tokens))")
+    return few.alias("l").join(mixed.alias("r"), same).select(
+        F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
 
 
 def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
@@ -175,21 +250,20 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     posts = stored(_posts(classes), "posts")
     posted = classes.join(posts.select("node").distinct(), "node", "left_semi")
     sets = stored(_full_sets(docs, posted, n), "sets")
+    posts = stored(posts.join(_overlaps(sets).filter(f"100 * shared >= {percent} * n"), "node"), "posts")
 
-    links, roots, tested = None, None, None
-    for turn in range(3):
-        current = _with_roots(posts, roots)
-        if turn < 2:
-            found = _agreeing(_pivot_pairs(current, turn), classes).groupBy("b").agg(F.max_by("a", F.struct("matches", "a")).alias("a"))
-        else:
-            found = _agreeing(_mixed_pairs(current), classes)
-        found = stored(found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
-        if tested is not None:
-            found = found.join(tested, ["a", "b"], "left_anti")
-        confirmed = _confirm(found, sets, percent)
+    links = roots = None
+    for turn in range(2):
+        near = _agreeing(_pivot_pairs(_with_roots(posts, roots), turn, percent), classes)
+        confirmed = _confirm(near.groupBy("b").agg(F.max_by("a", F.struct("matches", "a")).alias("a")), sets, percent)
         links = stored(confirmed if links is None else links.union(confirmed), "links")
-        tested = found if tested is None else tested.union(found)
         roots = stored(connected(links), "roots")
+    large = stored(roots.groupBy("root").agg(F.count("*").alias("n")).filter(F.col("n") >= LARGE), "large")
+    able = classes.join(posts.select("node").distinct(), "node", "left_semi")
+    into_large = _component_links(able, large, roots, sets, percent)
+    others = _with_roots(posts, roots).join(large, "root", "left_anti")
+    between = _confirm(_agreeing(_mixed_pairs(others, percent), classes), sets, percent)
+    roots = stored(connected(links.union(into_large).union(between)), "roots")
 
     placed = _with_roots(classes.select("node", "class_key", "first_id"), roots)
     lead = F.struct(F.col("first_id").isNull(), "first_id", "class_key")
