@@ -30,7 +30,9 @@ def chunks(lines, least: int = 2) -> tuple[np.ndarray, np.ndarray]:
     sequence, place = Sequences(lines.hash), np.arange(n)
     first = lines.first[lines.row]
     rolling = sequence.hash(np.maximum(place - 1, first), place + 1)
-    end = np.flatnonzero((rolling % np.uint64(MEAN_LINES) == 0) & (place > first) | (place + 1 == lines.first[lines.row + 1])) + 1
+    cut = (rolling % np.uint64(MEAN_LINES) == 0) & (place > first)
+    cut[1:] &= ~cut[:-1]  # so that no chunk inside a text is a single line
+    end = np.flatnonzero(cut | (place + 1 == lines.first[lines.row + 1])) + 1
     begin = np.concatenate([[0], end[:-1]])
     keep = end - begin >= least
     return begin[keep], end[keep]
