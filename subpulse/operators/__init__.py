@@ -1 +1 @@
-"""Reusable DataFrame operators: dimension roll-ups, survival, rank tests, resampling, clustering."""
+"""Reusable DataFrame operators: dimension roll-ups, survival, rank tests and resampling."""

@@ -1,64 +1,48 @@
-"""Keyed comparison of two result tables that should hold the same numbers.
+"""Compare two tables that should hold the same numbers under the same keys.
 
-Two implementations of one metric (a batch and a streaming job, an exact
-and a library aggregate, a stored run and a fresh one) are joined on their
-keys with a full outer join, so both sides are shuffled once on the keys and
-no side is collected.  The outcome is one row per check.
+Both sides are stacked and grouped by their typed keys, so one shuffle brings the
+rows of a key together and null keys meet like any other. The outcome is one row.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
-
-def normalised_key(col: Column) -> Column:
-    """Key text compared case- and space-insensitively; midnight timestamps match their dates."""
-    return F.lower(F.trim(F.regexp_replace(col.cast("string"), " 00:00:00$", "")))
-
-
-def reconcile(name: str, left: DataFrame, right: DataFrame, keys: Sequence[str], cols: Sequence[str],
+def reconcile(name: str, left: DataFrame, right: DataFrame, keys: Sequence[str], values: Sequence[str],
               tolerance: float = 1e-6) -> DataFrame:
-    """One row: (check, rows_compared, unmatched_keys, value_mismatches, max_abs_diff, passed).
+    """One row: check, keys_on_both_sides, keys_only_left, keys_only_right, repeated_keys, differences, largest_gap, agrees.
 
-    Rows are matched on the normalised keys.  A key present on one side only
-    is unmatched.  Numeric columns match when both are null or they differ by
-    at most ``tolerance``; a null against a number is a mismatch with an
-    infinite difference.  Other
-    columns compare as normalised text.
+    ``right`` is cast to the types of ``left``. Numbers differ if they are farther apart
+    than ``tolerance``; a null differs from everything but a null. ``largest_gap`` is the
+    largest distance between two numbers, or null if no two were compared. A key that one
+    side holds more than once can't be compared and makes the check fail.
     """
-    numeric = {c for c in cols
-               if isinstance(left.schema[c].dataType, NUMERIC) and isinstance(right.schema[c].dataType, NUMERIC)}
-
-    def side(df: DataFrame, tag: str) -> DataFrame:
-        values = [(F.col(c).cast("double") if c in numeric else normalised_key(F.col(c))).alias(f"{c}_{tag}")
-                  for c in cols]
-        return df.select(*[normalised_key(F.col(k)).alias(f"_k{i}") for i, k in enumerate(keys)], *values,
-                         F.lit(True).alias(f"_in_{tag}"))
-
-    j = side(left, "l").join(side(right, "r"), [f"_k{i}" for i in range(len(keys))], "full_outer")
-    both = F.col("_in_l").isNotNull() & F.col("_in_r").isNotNull()
-    diffs, bad = [], []
-    for c in cols:
-        a, b = F.col(f"{c}_l"), F.col(f"{c}_r")
-        if c in numeric:
-            d = (F.when(a.isNull() & b.isNull(), F.lit(0.0))
-                 .when(a.isNull() | b.isNull(), F.lit(float("inf"))).otherwise(F.abs(a - b)))
-            diffs.append(d)
-            bad.append(d > F.lit(tolerance))
+    typed = right.select(*[F.col(c).cast(left.schema[c].dataType).alias(c) for c in [*keys, *values]])
+    stacked = left.select(*keys, *values, F.lit(0).alias("_side")).union(typed.select(*keys, *values, F.lit(1).alias("_side")))
+    row = F.struct(*values)
+    met = stacked.groupBy(*keys).agg(
+        F.count_if(F.col("_side") == 0).alias("_n0"), F.count_if(F.col("_side") == 1).alias("_n1"),
+        F.max_by(row, -F.col("_side")).alias("_left"), F.max_by(row, "_side").alias("_right"))
+    gaps, changed = [], []
+    for c in values:
+        a, b = F.col(f"_left.{c}"), F.col(f"_right.{c}")
+        if left.schema[c].dataType.typeName() in ("byte", "short", "integer", "long", "float", "double", "decimal"):
+            gap = F.abs(a.cast("double") - b.cast("double"))
+            gaps.append(gap)
+            changed.append(a.isNull() != b.isNull())
+            changed.append(F.coalesce(gap > tolerance, F.lit(False)))
         else:
-            bad.append(~a.eqNullSafe(b))
-    mismatches = sum((F.when(x, 1).otherwise(0) for x in bad), F.lit(0))
-    max_diff = F.greatest(*diffs, F.lit(0.0)) if diffs else F.lit(0.0)
-    g = j.agg(F.count_if(both).cast("long").alias("rows_compared"),
-              F.count_if(~both).cast("long").alias("unmatched_keys"),
-              F.sum(F.when(both, mismatches).otherwise(0)).cast("long").alias("value_mismatches"),
-              F.max(F.when(both, max_diff)).alias("max_abs_diff"))
-    return g.select(F.lit(name).alias("check"), "rows_compared", "unmatched_keys", "value_mismatches",
-                    F.coalesce(F.col("max_abs_diff"), F.lit(0.0)).alias("max_abs_diff"),
-                    ((F.col("unmatched_keys") == 0) & (F.col("value_mismatches") == 0)).alias("passed"))
+            changed.append(~a.eqNullSafe(b))
+    both = (F.col("_n0") > 0) & (F.col("_n1") > 0)
+    differing = F.size(F.filter(F.array(*changed), lambda x: x))
+    report = met.agg(
+        F.count_if(both).alias("keys_on_both_sides"), F.count_if(F.col("_n1") == 0).alias("keys_only_left"),
+        F.count_if(F.col("_n0") == 0).alias("keys_only_right"), F.count_if(F.greatest("_n0", "_n1") > 1).alias("repeated_keys"),
+        F.coalesce(F.sum(F.when(both, differing)), F.lit(0)).cast("long").alias("differences"),
+        F.max(F.when(both, F.array_max(F.array(*gaps)) if gaps else F.lit(None).cast("double"))).alias("largest_gap"))
+    return report.select(F.lit(name).alias("check"), "*",
+                         F.expr("keys_only_left + keys_only_right + repeated_keys + differences = 0").alias("agrees"))

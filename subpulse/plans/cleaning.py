@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from subpulse import config
 from subpulse.functions.common import hours_between, lit_date
-from subpulse.sources.sinks import output_folder
+from subpulse.sources.sinks import output_folder, write_table
 from subpulse.sources.tables import (CANONICAL, RAW_TEXT_PREFIX, SCHEMAS, drop_hidden, load_raw,
                                      normalise, temporal_columns)
 
@@ -260,9 +260,9 @@ def clean_churn_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Long audit log: affected rows and share for every check of every table."""
+    """Write the long audit log (affected rows and share for every check of every table) and return it."""
     cleaned, normalised = clean_all(load_raw(spark, data_dir), keep_hidden=True)
-    return audit_log(cleaned, normalised)
+    return write_table(spark, audit_log(cleaned, normalised), "log", output_folder(spark, None, "quality_audit_log", data_dir))
 
 
 def clean_raw_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -272,7 +272,7 @@ def clean_raw_tables(spark: SparkSession, data_dir: str, output_dir: str | None
     """
     raw = load_raw(spark, data_dir)
     cleaned, normalised = clean_all(raw, keep_hidden=True)
-    root = output_folder(spark, output_dir, "cleaned")
+    root = output_folder(spark, output_dir, "cleaned", data_dir)
     rows = []
     for t in config.TABLES:
         path = f"{root}/{t}"
@@ -372,7 +372,7 @@ def load_core_tables(spark: SparkSession, data_dir: str, output_dir: str | None
     ``rejected/<table>``.  Returns violations per (table, constraint).
     """
     cleaned = clean_all(load_raw(spark, data_dir))
-    root = output_folder(spark, output_dir, "core")
+    root = output_folder(spark, output_dir, "core", data_dir)
     written: dict[str, DataFrame] = {}
     reports = []
     for t in config.TABLES:
@@ -380,18 +380,15 @@ def load_core_tables(spark: SparkSession, data_dir: str, output_dir: str | None
         cleaned[t].write.mode("overwrite").parquet(path)
         written[t] = spark.read.parquet(path)
         flagged, names = constraint_flags(t, written[t], written)
-        vcols = [F.col(f"v_{n}") for n in names]
         flagged_path = f"{root}/_checked/{t}"
         flagged.write.mode("overwrite").parquet(flagged_path)
         checked = spark.read.parquet(flagged_path)
         counts = checked.agg(*[F.count_if(F.col(f"v_{n}")).cast("long").alias(n) for n in names]).collect()[0]
         bad = [n for n in names if counts[n] > 0]
-        if bad:
-            any_bad = F.greatest(*[F.col(f"v_{n}") for n in bad]) if len(bad) > 1 else F.col(f"v_{bad[0]}")
-            checked.filter(any_bad).drop(*[f"v_{n}" for n in names]).write.mode("overwrite").parquet(
-                f"{root}/rejected/{t}")
+        # Written even when empty, so that a rerun leaves no rows that an earlier one rejected.
+        any_bad = F.exists(F.array(F.lit(False), *[F.col(f"v_{n}") for n in bad]), lambda x: x)
+        checked.filter(any_bad).drop(*[f"v_{n}" for n in names]).write.mode("overwrite").parquet(f"{root}/rejected/{t}")
         reports += [(t, n, int(counts[n]), counts[n] == 0) for n in names]
-        del vcols
     schema = T.StructType([T.StructField("table_name", T.StringType()), T.StructField("constraint_name", T.StringType()),
                            T.StructField("violating_rows", T.LongType()), T.StructField("passed", T.BooleanType())])
     return spark.createDataFrame(reports, schema)

@@ -10,7 +10,7 @@ them with the keyed reconciliation operator:
   every value by a distributed sort (global row positions from partition
   offsets).
 
-The result has one row per check; ``passed`` is false on any unmatched key
+The result has one row per check; ``agrees`` is false on any unmatched key
 or any difference above the tolerance.
 """
 

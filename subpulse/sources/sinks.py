@@ -2,18 +2,25 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 import math
 
 from pyspark.sql import DataFrame, SparkSession
 
-from subpulse.session import scratch_path
+from subpulse.session import checkpoint_dir, scratch_path
 
 
-def output_folder(spark: SparkSession, output_dir: str | None, name: str) -> str:
-    """Folder for a written result: under output_dir, else a new shared scratch folder."""
+def output_folder(spark: SparkSession, output_dir: str | None, name: str, source: str | None = None) -> str:
+    """Folder for a written result: under output_dir, else below the shared checkpoint folder.
+
+    With ``source``, the data folder that the result is made from, the folder stays the
+    same on every run, so a rerun replaces what the last one wrote.
+    """
     if output_dir:
         return f"{output_dir.rstrip('/')}/{name}"
+    if source:
+        return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{hashlib.sha256(source.rstrip('/').encode()).hexdigest()[:16]}"
     return scratch_path(spark, name)
 
 

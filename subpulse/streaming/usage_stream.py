@@ -1,24 +1,20 @@
 """Streaming per-feature monthly usage totals that stay current as records arrive.
 
-The source is the usage table read as a file stream in file order.  Exact
-repeats are dropped by a watermarked deduplication: the watermark trails the
-newest usage date by the maximum lateness plus a margin, so a repeat is
-recognised however late it arrives inside that bound, nothing inside it is
-dropped, and deduplication state is evicted behind it.  Totals per
-(feature, month) are running aggregates in update mode.
-
-Each micro-batch writes its updated totals to ``<output>/updates/batch_id=N``
-with overwrite, so a batch replayed after a failure or restart replaces its
-own output instead of adding to it; offsets and state live in the
-checkpoint, so a restarted query neither skips nor recounts records.
-``read_totals`` keeps, per key, the row of the latest batch.
+The source is the usage table read as a file stream in file order. No watermark is
+set, so no record is ever too late, and nothing is kept in executor memory: records
+already counted are a table partitioned by batch and usage month.
+
+Each micro-batch is compared with the stored records of the months it touches. What
+is new is stored, and its totals per (feature, month) are written next to it. Both go
+to folders named after the batch, so a batch that is replayed after a failure or
+restart replaces its own output. ``read_totals`` adds the batches up.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -27,6 +23,8 @@ from subpulse.session import scratch_path
 from subpulse.sources.tables import SCHEMAS, canonical
 
 KEYS = ["feature_name", "month"]
+RAW_COLUMNS = [f.name for f in SCHEMAS["feature_usage"].fields]
+SCHEMA_DDL = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SCHEMAS["feature_usage"].fields)
 
 
 def usage_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -40,41 +38,45 @@ def usage_stream(spark: SparkSession, source: str, max_files_per_trigger: int |
     return reader.parquet(source)
 
 
-def monthly_totals(stream: DataFrame, max_lateness_days: int = 90, margin_days: int = 31) -> DataFrame:
-    """Running totals per (feature, month) with exact repeats counted once."""
-    raw_cols = [f.name for f in SCHEMAS["feature_usage"].fields]
-    s = stream.select(*[F.col(c) for c in raw_cols], F.col("usage_date").cast("timestamp").alias("event_time"))
-    deduped = (s.withWatermark("event_time", f"{max_lateness_days + margin_days} days")
-               .dropDuplicates(raw_cols + ["event_time"]))
-    return (deduped.select(canonical(F.col("feature_name"), config.FEATURES).alias("feature_name"),
-                           F.trunc("usage_date", "month").alias("month"), "usage_count", "error_count")
-            .groupBy(*KEYS).agg(F.count(F.lit(1)).alias("usage_events"),
-                                F.sum("usage_count").cast("long").alias("total_usage_count"),
-                                F.sum("error_count").cast("long").alias("total_errors")))
+def _new_records(batch: DataFrame, batch_id: int, output: str) -> DataFrame:
+    """Distinct records of a batch that no other batch has stored."""
+    month = F.coalesce(F.date_format("usage_date", "yyyy-MM"), F.lit("none"))
+    records = batch.select(*RAW_COLUMNS, month.alias("usage_month"))
+    months = [r[0] for r in records.select("usage_month").distinct().collect()]
+    stored = batch.sparkSession.read.schema(f"{SCHEMA_DDL}, batch_id long, usage_month string").parquet(f"{output}/records")
+    counted = stored.filter(F.col("usage_month").isin(months) & (F.col("batch_id") != batch_id))
+    return records.subtract(counted.select(*records.columns))
 
 
 def _batch_writer(output: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{output}/updates/batch_id={batch_id}")
+        folder = f"{output}/records/batch_id={batch_id}"
+        _new_records(batch, batch_id, output).write.mode("overwrite").partitionBy("usage_month").parquet(folder)
+        new = batch.sparkSession.read.schema(f"{SCHEMA_DDL}, usage_month string").parquet(folder)
+        totals = new.groupBy(canonical(F.col("feature_name"), config.FEATURES).alias("feature_name"),
+                             F.trunc("usage_date", "month").alias("month")).agg(
+            F.count(F.lit(1)).alias("usage_events"), F.sum("usage_count").alias("total_usage_count"), F.sum("error_count").alias("total_errors"))
+        totals.write.mode("overwrite").parquet(f"{output}/updates/batch_id={batch_id}")
     return write
 
 
 def start(spark: SparkSession, source: str, output: str, checkpoint: str, available_now: bool = True,
           max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Start (or resume from checkpoint) the streaming job writing updated totals under output."""
-    totals = monthly_totals(usage_stream(spark, source, max_files_per_trigger))
-    writer = (totals.writeStream.outputMode("update").foreachBatch(_batch_writer(output))
+    """Start (or resume from checkpoint) the streaming job that keeps the totals under output."""
+    # An empty batch, so that the first real one finds a folder to read.
+    empty = spark.createDataFrame([], SCHEMA_DDL)
+    empty.write.mode("overwrite").parquet(f"{output}/records/batch_id=-1/usage_month=none")
+    writer = (usage_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(_batch_writer(output))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def read_totals(spark: SparkSession, output: str) -> DataFrame:
-    """Current totals: for each (feature, month) the row of the latest batch that updated it."""
-    updates = spark.read.parquet(f"{output}/updates")
-    latest = Window.partitionBy(*KEYS).orderBy(F.col("batch_id").desc())
-    return (updates.withColumn("_r", F.row_number().over(latest)).filter(F.col("_r") == 1)
-            .select(*KEYS, F.col("usage_events").cast("long"), "total_usage_count", "total_errors"))
+    """Current totals: the sum over all batches for each (feature, month)."""
+    schema = "feature_name string, month date, usage_events long, total_usage_count long, total_errors long, batch_id long"
+    return spark.read.schema(schema).parquet(f"{output}/updates").groupBy(*KEYS).agg(
+        *[F.sum(c).alias(c) for c in ("usage_events", "total_usage_count", "total_errors")])
 
 
 def usage_monthly_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -1,5 +1,6 @@
 """The keyed reconciliation operator and the sort-based percentile it checks against."""
 
+import datetime
 import math
 import random
 
@@ -9,31 +10,23 @@ from subpulse.operators.reconcile import reconcile
 from subpulse.plans.reconciliation import sorted_percentiles
 
 
-def test_reconcile_counts_unmatched_and_mismatched(spark):
-    left = spark.createDataFrame(
-        [("2024-01-01 00:00:00", " Feature_1 ", 10, 1.0, "Basic"), ("2024-02-01", "feature_2", 5, None, "Pro"),
-         ("2024-03-01", "feature_3", 7, 2.0, "pro"), ("2024-04-01", "only_left", 1, 1.0, "x")],
-        "month string, feature string, n long, v double, plan string")
-    right = spark.createDataFrame(
-        [("2024-01-01", "feature_1", 10, 1.0 + 1e-9, "basic"), ("2024-02-01", "FEATURE_2", 5, None, "Pro"),
-         ("2024-03-01", "feature_3", 8, None, "Pro"), ("2024-05-01", "only_right", 1, 1.0, "x")],
-        "month string, feature string, n long, v double, plan string")
-    r = reconcile("demo", left, right, ["month", "feature"], ["n", "v", "plan"]).collect()[0]
-    assert r["check"] == "demo"
-    assert r["rows_compared"] == 3
-    assert r["unmatched_keys"] == 2
-    # feature_3: n differs by 1 and v is null on one side only.
-    assert r["value_mismatches"] == 2
-    assert math.isinf(r["max_abs_diff"])
-    assert r["passed"] is False
-
-
-def test_reconcile_passes_within_tolerance(spark):
+def test_reconcile_reports_each_kind_of_disagreement(spark):
+    schema = "month date, feature string, n long, v double, plan string"
+    day = [datetime.date(2024, m, 1) for m in range(1, 7)]
+    left = spark.createDataFrame([(day[0], "a", 10, 1.0, "x"), (day[1], None, 5, None, "x"), (day[2], "c", 7, 2.0, "x"),
+                                  (day[3], "left", 1, 1.0, "x"), (day[4], "twice", 1, 1.0, "x"), (day[4], "twice", 1, 1.0, "x")], schema)
+    right = spark.createDataFrame([(day[0], "a", 10, 1.0 + 1e-9, "x"), (day[1], None, 5, None, "x"), (day[2], "c", 9, None, "y"),
+                                   (day[4], "twice", 1, 1.0, "x"), (day[5], "right", 1, 1.0, "x")], schema)
+    r = reconcile("demo", left, right, ["month", "feature"], ["n", "v", "plan"]).first()
+    assert (r.check, r.keys_on_both_sides, r.keys_only_left, r.keys_only_right, r.repeated_keys) == ("demo", 4, 1, 1, 1)
+    assert (r.differences, r.largest_gap, r.agrees) == (3, 2.0, False)
+
+
+def test_reconcile_agrees_within_tolerance(spark):
     a = spark.createDataFrame([("k1", 1.0), ("k2", None)], "k string, v double")
-    b = spark.createDataFrame([("K1", 1.0 + 1e-8), ("k2 ", None)], "k string, v double")
-    r = reconcile("ok", a, b, ["k"], ["v"], tolerance=1e-6).collect()[0]
-    assert (r["rows_compared"], r["unmatched_keys"], r["value_mismatches"], r["passed"]) == (2, 0, 0, True)
-    assert r["max_abs_diff"] == pytest.approx(1e-8)
+    b = spark.createDataFrame([("k1", 1.0 + 1e-8), ("k2", None)], "k string, v double")
+    r = reconcile("ok", a, b, ["k"], ["v"]).first()
+    assert r.agrees and r.keys_on_both_sides == 2 and r.largest_gap == pytest.approx(1e-8)
 
 
 def test_sorted_percentiles_match_sorting(spark):
