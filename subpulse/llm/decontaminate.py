@@ -44,8 +44,8 @@ def word_weights(docs: DataFrame) -> np.ndarray:
         held = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array([*held, -1]), pa.array([*total[held], rows])], ["word", "n"])
 
-    counts = docs.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).toPandas()
-    found = dict(zip(counts["word"], counts["n"]))
+    counts = docs.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).toArrow()
+    found = dict(zip(counts["word"].to_pylist(), counts["n"].to_pylist()))
     rows = found.pop(-1, 0)
     frequency = np.zeros(FEATURES)
     frequency[list(found)] = list(found.values())
@@ -58,24 +58,24 @@ def cut_passages(words: list[int]) -> list[list[int]]:
     return [words[i:i + WINDOW] for i in sorted({*range(0, last, WINDOW // 2), last})]
 
 
-def latent_space(passages: DataFrame, weights: np.ndarray, passes: int = 3) -> np.ndarray:
-    """FEATURES x RANK basis of the main right singular vectors of ``passages`` (words: array of hashed words)."""
-    basis = np.linalg.qr(np.random.default_rng(2).standard_normal((FEATURES, RANK + 8)))[0].astype(np.float32)
+def latent_space(passages: DataFrame, weights: np.ndarray, used: np.ndarray, passes: int = 3) -> np.ndarray:
+    """Main right singular vectors of ``passages`` (words: array of hashed words), one row for each word in ``used`` (sorted)."""
+    basis = np.linalg.qr(np.random.default_rng(2).standard_normal((len(used), RANK + 8)))[0].astype(np.float32)
     for _ in range(passes):
 
         def multiply(parts: Iterator[pd.DataFrame], basis: np.ndarray = basis) -> Iterator[pd.DataFrame]:
             total = np.zeros_like(basis)
             for part in parts:
                 for words in part["words"]:
-                    weight = weights[words] / np.linalg.norm(weights[words])
-                    np.add.at(total, words, weight[:, None] * (weight @ basis[words]))
+                    at, weight = np.searchsorted(used, words), weights[words] / np.linalg.norm(weights[words])
+                    np.add.at(total, at, weight[:, None] * (weight @ basis[at]))
             held = np.flatnonzero(np.abs(total).sum(1))
             yield pd.DataFrame({"word": held, "values": list(total[held])})
 
         sums = passages.select("words").mapInPandas(multiply, "word long, values array<float>").select("word", F.posexplode("values").alias("i", "x"))
-        summed = sums.groupBy("word", "i").agg(F.sum("x").alias("x")).toPandas()
+        summed = sums.groupBy("word", "i").agg(F.sum("x").alias("x")).toArrow()
         product = np.zeros(basis.shape)
-        product[summed["word"], summed["i"]] = summed["x"]
+        product[summed["word"].to_numpy(), summed["i"].to_numpy()] = summed["x"].to_numpy()
         left, value, _ = np.linalg.svd(product, full_matrices=False)
         basis = (left * (value > 1e-9 * max(value.max(), 1e-30))).astype(np.float32)
     return np.ascontiguousarray(basis[:, :RANK])
@@ -106,15 +106,17 @@ def covers(item: np.ndarray, text: np.ndarray) -> float:
 
 def _matches(docs: DataFrame, items: pd.DataFrame, passages: DataFrame, weights: np.ndarray) -> DataFrame:
     """doc_id, text_key, item_id, covered for one block of benchmark items."""
-    basis = latent_space(passages, weights)
     texts = [np.asarray(w, np.int64) for w in items["full"]]
     parts = [(i, p) for i, w in enumerate(texts) for p in cut_passages((w % FEATURES).tolist())]
     owner = np.array([i for i, _ in parts])
-    latent = np.stack([weights[p] @ basis[p] for _, p in parts])
+    used = np.unique([w for _, p in parts for w in p])
+    basis = latent_space(passages, weights, used)
+    # Row of each hashed word in ``projected``; words that the benchmark lacks share a last row of zeros.
+    place_of = np.full(FEATURES, len(used), np.int32)
+    place_of[used] = np.arange(len(used))
+    projected = np.vstack([weights[used, None] * basis, np.zeros((1, basis.shape[1]), np.float32)])
+    latent = np.stack([projected[place_of[p]].sum(0) for _, p in parts])
     latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
-    used = np.zeros(FEATURES, bool)
-    used[[w for _, p in parts for w in p]] = True
-    projected = weights[:, None] * basis
     ids = items["item_id"].to_numpy()
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,16 +130,16 @@ def _matches(docs: DataFrame, items: pd.DataFrame, passages: DataFrame, weights:
             begin = words.first[row] + np.minimum(number * STEP, np.maximum(count[row] - WINDOW, 0))
             end = np.minimum(begin + WINDOW, words.first[row + 1])
             square = weights[code].astype(float) ** 2
-            mass, known = (np.concatenate([[0], np.cumsum(x)]) for x in (square, square * used[code]))
+            mass, known = (np.concatenate([[0], np.cumsum(x)]) for x in (square, square * (place_of[code] < len(used))))
             # A window's cosine can't exceed the root of the share that benchmark words have in its length.
             able = np.flatnonzero(known[end] - known[begin] >= CANDIDATE**2 * (mass[end] - mass[begin]))
             hits = set()
             for some in np.array_split(able, len(able) // 4000 + 1):
                 place = np.minimum(begin[some, None] + np.arange(WINDOW), len(code) - 1)
                 inside = (begin[some, None] + np.arange(WINDOW) < end[some, None]).astype(np.float32)
-                vector = np.zeros((len(some), RANK), np.float32)
+                vector = np.zeros((len(some), basis.shape[1]), np.float32)
                 for i in range(WINDOW if len(some) else 0):
-                    vector += projected[code[place[:, i]]] * inside[:, i, None]
+                    vector += projected[place_of[code[place[:, i]]]] * inside[:, i, None]
                 vector /= np.maximum(np.linalg.norm(vector, axis=1, keepdims=True), 1e-9)
                 window, passage = np.nonzero(vector @ latent.T >= CANDIDATE)
                 hits.update(zip(some[window].tolist(), owner[passage].tolist()))
