@@ -109,7 +109,7 @@ def read_raw(spark: SparkSession, base: str, table: str, fmt: str | None = None)
     path, found = _table_path(base, table)
     fmt = fmt or found
     if fmt == "csv":
-        text = spark.read.option("header", True).schema(
+        text = spark.read.option("header", True).option("multiLine", True).option("escape", '"').schema(
             T.StructType([T.StructField(f.name, S) for f in schema.fields])).csv(path)
         cols = []
         for f in schema.fields:
