@@ -18,6 +18,21 @@ def stored(df: DataFrame, name: str = "part") -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def stored_by(df: DataFrame, key: str, name: str) -> DataFrame:
+    """Like ``stored``, but in buckets of ``key``: later joins on it leave these rows where they are.
+
+    Only a table can be bucketed, so one is entered in the catalog until its files are known.
+    """
+    spark = df.sparkSession
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    entry = f"{name}_{uuid.uuid4().hex}"
+    path = f"{checkpoint_dir(spark).rstrip('/')}/{entry}"
+    df.repartition(buckets, key).write.bucketBy(buckets, key).option("path", path).format("parquet").saveAsTable(entry)
+    rows = spark.table(entry)
+    spark.sql(f"DROP TABLE {entry}")
+    return rows
+
+
 def connected(links: DataFrame) -> DataFrame:
     """``node``, ``root`` for every node of ``links`` (a, b: long): the smallest node it can reach.
 

@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subpulse.llm.components import connected, stored
+from subpulse.llm.components import connected, stored, stored_by
 from subpulse.llm.words import LOWER, Sequences, bounded_batches, find_words, mix, slices, table
 
 COORDINATES, MATCHES = 64, 35
@@ -249,7 +249,7 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
         .withColumn("node", F.monotonically_increasing_id()), "classes")
     posts = stored(_posts(classes), "posts")
     posted = classes.join(posts.select("node").distinct(), "node", "left_semi")
-    sets = stored(_full_sets(docs, posted, n), "sets")
+    sets = stored_by(_full_sets(docs, posted, n), "node", "sets")
     posts = stored(posts.join(_overlaps(sets).filter(f"100 * shared >= {percent} * n"), "node"), "posts")
 
     links = roots = None
