@@ -92,7 +92,8 @@ def _document_counts(texts: DataFrame, listed: np.ndarray | None = None) -> Data
     def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
             words = find_words(part.column("text"), _FOLD, _TOKEN)
-            found = [np.unique(lexicon_keys(words)[:, a:b]) for a, b in zip(words.first, words.first[1:])]
+            every = lexicon_keys(words)
+            found = [np.unique(every[:, a:b]) for a, b in zip(words.first, words.first[1:])]
             if listed is not None:
                 found = [np.intersect1d(x, listed, assume_unique=True) for x in found]
             keys, counts = np.unique(np.concatenate(found), return_counts=True)
