@@ -136,10 +136,11 @@ def _matches(docs: DataFrame, items: pd.DataFrame, passages: DataFrame, weights:
             hits = set()
             for some in np.array_split(able, len(able) // 4000 + 1):
                 place = np.minimum(begin[some, None] + np.arange(WINDOW), len(code) - 1)
-                inside = (begin[some, None] + np.arange(WINDOW) < end[some, None]).astype(np.float32)
+                inside = begin[some, None] + np.arange(WINDOW) < end[some, None]
+                at = np.where(inside, place_of[code[place]], len(used)) if len(some) else place
                 vector = np.zeros((len(some), basis.shape[1]), np.float32)
                 for i in range(WINDOW if len(some) else 0):
-                    vector += projected[place_of[code[place[:, i]]]] * inside[:, i, None]
+                    vector += projected[at[:, i]]
                 vector /= np.maximum(np.linalg.norm(vector, axis=1, keepdims=True), 1e-9)
                 window, passage = np.nonzero(vector @ latent.T >= CANDIDATE)
                 hits.update(zip(some[window].tolist(), owner[passage].tolist()))
