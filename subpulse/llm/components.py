@@ -51,17 +51,29 @@ def stored_by(df: DataFrame, key: str, name: str) -> DataFrame:
     return rows
 
 
-def connected(links: DataFrame) -> DataFrame:
+def _unsettled(edges: DataFrame) -> int:
+    """Nodes of ``edges`` (a > b) that have two smaller neighbours, or one on each side; without any, each b is the root of its a."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).union(
+        edges.select("b", F.lit(0), F.lit(1)))
+    return ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down")).filter("up > 0 and up + down > 1").count()
+
+
+def connected(links: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """``node``, ``root`` for every node of ``links`` (a, b: long): the smallest node it can reach.
 
+    ``known`` is the result for earlier links; its components are joined by the new
+    ones, so earlier links aren't followed again.
+
     Each pass ties every larger neighbour of a node to the node's smallest
     neighbour, then does the same for smaller ones. Only minima are grouped, so a
     node with many links costs no task more than its share. Passes grow with the
     logarithm of the longest path.
     """
+    if known is not None:
+        for end in ("a", "b"):
+            links = links.join(known.select(F.col("node").alias(end), "root"), end, "left").withColumn(end, F.coalesce("root", end)).drop("root")
     edges = stored(links.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
-    before = None
-    while True:
+    while _unsettled(edges):
         both = edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
         large = both.filter("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
@@ -69,7 +81,8 @@ def connected(links: DataFrame) -> DataFrame:
         small = large.join(least, "a").select(F.explode(F.array(
             F.struct(F.col("a"), F.col("m").alias("b")), F.struct(F.col("b").alias("a"), F.col("m").alias("b")))).alias("e"))
         edges = stored(small.select("e.*").filter("a <> b").distinct(), "links")
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == before:
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).union(edges.select("b", "b").distinct())
-        before = now
+    found = edges.select(F.col("a").alias("node"), F.col("b").alias("root")).union(edges.select("b", "b").distinct())
+    if known is None:
+        return found
+    moved = known.join(found.select(F.col("node").alias("root"), F.col("root").alias("to")), "root", "left")
+    return moved.select("node", F.coalesce("to", "root").alias("root")).union(found).distinct()

@@ -252,18 +252,17 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     sets = stored_by(_full_sets(docs, posted, n), "node", "sets")
     posts = stored(posts.join(_overlaps(sets).filter(f"100 * shared >= {percent} * n"), "node"), "posts")
 
-    links = roots = None
+    roots = None
     for turn in range(2):
         near = _agreeing(_pivot_pairs(_with_roots(posts, roots), turn, percent), classes)
         confirmed = _confirm(near.groupBy("b").agg(F.max_by("a", F.struct("matches", "a")).alias("a")), sets, percent)
-        links = stored(confirmed if links is None else links.union(confirmed), "links")
-        roots = stored(connected(links), "roots")
+        roots = stored(connected(confirmed, roots), "roots")
     large = stored(roots.groupBy("root").agg(F.count("*").alias("n")).filter(F.col("n") >= LARGE), "large")
     able = classes.join(posts.select("node").distinct(), "node", "left_semi")
     into_large = _component_links(able, large, roots, sets, percent)
     others = _with_roots(posts, roots).join(large, "root", "left_anti")
     between = _confirm(_agreeing(_mixed_pairs(others, percent), classes), sets, percent)
-    roots = stored(connected(links.union(into_large).union(between)), "roots")
+    roots = stored(connected(into_large.union(between), roots), "roots")
 
     placed = _with_roots(classes.select("node", "class_key", "first_id"), roots)
     lead = F.struct(F.col("first_id").isNull(), "first_id", "class_key")

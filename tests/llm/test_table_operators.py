@@ -1,8 +1,11 @@
 """Mixing, sharding, URL rules and nearest neighbours on small made-up tables with odd rows."""
 
+import random
+
 import numpy as np
 
 from subpulse.llm import posting_lists, shards, source_mix, url_rules
+from subpulse.llm.components import connected
 
 
 def test_mix_comes_near_targets_and_repeats_itself(spark):
@@ -82,3 +85,23 @@ def test_nearest_vectors_reach_the_recall_and_odd_ones_take_no_part(spark):
         hit, n = hit + len(set(best.tolist()) & set(got)), n + 20
         assert np.isclose(by_query[q][1][1], score[ids == got[0]][0])
     assert hit / n >= 0.9 and set(by_query) == set(ids[ids % 20 == 0].tolist())
+
+
+def test_components_join_earlier_ones(spark):
+    rng = random.Random(9)
+    pairs = [(rng.randrange(300), rng.randrange(300)) for _ in range(180)] + [(i, i + 1) for i in range(400, 440)] + [(7, 7)]
+    rng.shuffle(pairs)
+    root = list(range(500))
+
+    def find(i):
+        while root[i] != i:
+            i = root[i]
+        return i
+
+    for a, b in pairs:
+        low, high = sorted((find(a), find(b)))
+        root[high] = low
+    half = [spark.createDataFrame(p, "a long, b long") for p in (pairs[:120], pairs[120:])]
+    found = connected(half[1], connected(half[0])).collect()
+    assert {r.node: r.root for r in found} == {i: find(i) for p in pairs if p[0] != p[1] for i in p}
+    assert len(found) == len({r.node for r in found})
