@@ -107,6 +107,25 @@ def test_repeated_lines_go_and_the_rest_stays_byte_for_byte(spark):
     assert [found[i].text for i in (7, 8, 9, 10)] == ["", "", "\n\n", "one line"]
 
 
+def test_short_shared_passages_go_to_their_first_and_last_line(spark):
+    rng = random.Random(5)
+
+    def own():
+        return [" ".join(words(rng, 6)) for _ in range(rng.randint(1, 5))]
+
+    passages = [[" ".join(words(rng, 8)) for _ in range(2 + i % 4)] for i in range(40)]
+    rows, kept = [(i, "\n".join([*own(), *p, *own()])) for i, p in enumerate(passages)], {}
+    for i, p in enumerate(passages):
+        before, after = own(), own()
+        rows.append((100 + i, "\r\n".join([*before, *p, *after])))
+        kept[100 + i] = (len(p), "\r\n".join([*before, *after]))
+    rows += [(200, "x\nx\nx"), (201, "y\nz\nown\ny\nz\n"), (202, "alone\n" + rows[0][1].split("\n")[0])]
+    found = {r.doc_id: (r.n_removed, r.text) for r in repeated_lines.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert {i: found[i] for i in kept} == kept
+    assert all(found[i] == (0, t) for i, t in rows[:40] + rows[80:81] + rows[82:])
+    assert found[201] == (2, "y\nz\nown\n")
+
+
 def test_benchmark_passages_are_found_reworded_and_clean_texts_left_alone(spark):
     rng = random.Random(8)
     items = [(i, " ".join(words(rng, 30))) for i in range(12)] + [(98, "too short"), (99, None)]
