@@ -4,7 +4,9 @@
 2. A randomised SVD of the benchmark's TF-IDF passages gives a latent space of RANK
    dimensions. Its products are summed over the partitions that hold the passages.
 3. Overlapping windows of every document are projected into that space; those whose
-   cosine with a passage reaches CANDIDATE are candidates.
+   cosine with a passage reaches CANDIDATE are candidates. So are places that hold an
+   item's anchor, its sequence of SHORTEST words that the fewest items share. Whatever
+   stands around it, a verbatim copy is therefore always a candidate.
 4. A candidate counts if the longest common subsequence of words covers most of the
    benchmark item, or a good part of it including its answer, which is its end. So
    reworded passages are found, and texts that only share frequent words are not.
@@ -21,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subpulse.llm.components import stored
-from subpulse.llm.words import LOWER, bounded_batches, find_words, slices, table
+from subpulse.llm.words import LOWER, Sequences, bounded_batches, find_words, slices, table
 
 FEATURES, RANK = 1 << 16, 64
 WINDOW, STEP = 24, 8
@@ -104,6 +106,19 @@ def covers(item: np.ndarray, text: np.ndarray) -> float:
     return share if share >= COVERED_WITH_ANSWER and common_length(answer, text) >= ANSWER_COVERED * len(answer) else 0.0
 
 
+def find_anchors(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Hash (sorted) and item of one sequence of SHORTEST words per item: the one that the fewest items share."""
+    size = np.array([len(t) for t in texts])
+    item = np.repeat(np.arange(len(texts)), size - SHORTEST + 1)
+    begin = np.arange(len(item)) + item * (SHORTEST - 1)
+    hashed = Sequences(np.concatenate(texts).view(np.uint64)).hash(begin, begin + SHORTEST)
+    _, same, count = np.unique(hashed, return_inverse=True, return_counts=True)
+    order = np.lexsort((count[same], item))
+    chosen = order[np.unique(item[order], return_index=True)[1]]
+    chosen = chosen[np.argsort(hashed[chosen], kind="stable")]
+    return hashed[chosen], item[chosen]
+
+
 def _matches(docs: DataFrame, items: pd.DataFrame, passages: DataFrame, weights: np.ndarray) -> DataFrame:
     """doc_id, text_key, item_id, covered for one block of benchmark items."""
     texts = [np.asarray(w, np.int64) for w in items["full"]]
@@ -117,7 +132,8 @@ def _matches(docs: DataFrame, items: pd.DataFrame, passages: DataFrame, weights:
     projected = np.vstack([weights[used, None] * basis, np.zeros((1, basis.shape[1]), np.float32)])
     latent = np.stack([projected[place_of[p]].sum(0) for _, p in parts])
     latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
-    ids = items["item_id"].to_numpy()
+    ids, size = items["item_id"].to_numpy(), np.array([len(t) for t in texts])
+    anchor, anchored = find_anchors(texts)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
@@ -129,28 +145,33 @@ def _matches(docs: DataFrame, items: pd.DataFrame, passages: DataFrame, weights:
             number = np.arange(len(row)) - np.repeat(np.cumsum(windows) - windows, windows)
             begin = words.first[row] + np.minimum(number * STEP, np.maximum(count[row] - WINDOW, 0))
             end = np.minimum(begin + WINDOW, words.first[row + 1])
-            square = weights[code].astype(float) ** 2
-            mass, known = (np.concatenate([[0], np.cumsum(x)]) for x in (square, square * (place_of[code] < len(used))))
-            # A window's cosine can't exceed the root of the share that benchmark words have in its length.
-            able = np.flatnonzero(known[end] - known[begin] >= CANDIDATE**2 * (mass[end] - mass[begin]))
-            hits = set()
-            for some in np.array_split(able, len(able) // 4000 + 1):
-                place = np.minimum(begin[some, None] + np.arange(WINDOW), len(code) - 1)
-                inside = begin[some, None] + np.arange(WINDOW) < end[some, None]
-                at = np.where(inside, place_of[code[place]], len(used)) if len(some) else place
-                vector = np.zeros((len(some), basis.shape[1]), np.float32)
-                for i in range(WINDOW if len(some) else 0):
-                    vector += projected[at[:, i]]
+            # Candidates: begin and end of a run of words, and the item to look for around it.
+            place = np.flatnonzero(np.arange(len(code)) + SHORTEST <= words.first[words.row + 1])
+            hashed = Sequences(words.hash).hash(place, place + SHORTEST)
+            low, high = np.searchsorted(anchor, hashed), np.searchsorted(anchor, hashed, "right")
+            place, low, times = np.repeat(place, high - low), np.repeat(low, high - low), high - low
+            nth = np.arange(len(place)) - np.repeat(np.cumsum(times) - times, times)
+            hits = [(place, place + SHORTEST, anchored[low + nth])]
+            for some in np.array_split(np.arange(len(row)), len(row) // 4000 + 1) if len(row) else ():
+                # Windows overlap, so each is a difference of running sums.
+                from_, to = begin[some[0]], end[some[-1]]
+                sums = np.zeros((to - from_ + 1, projected.shape[1]))
+                np.cumsum(projected[place_of[code[from_:to]]], axis=0, dtype=float, out=sums[1:])
+                vector = (sums[end[some] - from_] - sums[begin[some] - from_]).astype(np.float32)
                 vector /= np.maximum(np.linalg.norm(vector, axis=1, keepdims=True), 1e-9)
                 window, passage = np.nonzero(vector @ latent.T >= CANDIDATE)
-                hits.update(zip(some[window].tolist(), owner[passage].tolist()))
+                hits.append((begin[some[window]], end[some[window]], owner[passage]))
+            start, stop, item = (np.concatenate(x) for x in zip(*hits))
+            r = words.row[start]
+            start, stop = np.maximum(words.first[r], start - size[item]), np.minimum(words.first[r + 1], stop + size[item])
+            # Too few benchmark words in reach can't cover an item.
+            known = np.concatenate([[0], np.cumsum(place_of[code] < len(used))])
+            able = known[stop] - known[start] >= COVERED_WITH_ANSWER * size[item]
             found: dict = {}
-            for window, item in hits:
-                text, r = texts[item], row[window]
-                around = full[max(words.first[r], begin[window] - len(text)):min(words.first[r + 1], end[window] + len(text))]
-                share = covers(text, around)
-                if share > found.get((r, item), 0):
-                    found[r, item] = share
+            for r, a, b, i in set(zip(*(x[able].tolist() for x in (r, start, stop, item)))):
+                share = covers(texts[i], full[a:b])
+                if share > found.get((r, i), 0):
+                    found[r, i] = share
             rows = pa.array([r for r, _ in found], pa.int64())
             yield pa.RecordBatch.from_arrays([part.column("doc_id").take(rows), part.column("text_key").take(rows),
                                               pa.array(ids[[i for _, i in found]], pa.int64()), pa.array(list(found.values()), pa.float64())],

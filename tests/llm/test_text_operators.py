@@ -137,6 +137,16 @@ def test_benchmark_passages_are_found_reworded_and_clean_texts_left_alone(spark)
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(100, 2), (101, 3)}
 
 
+def test_short_items_of_frequent_words_are_found_among_rare_ones(spark):
+    rng = random.Random(6)
+    frequent = [f"f{i}" for i in range(60)]
+    items = [(i, " ".join(rng.sample(frequent, rng.randint(5, 12)))) for i in range(100)]
+    rows = [(1000 + i, " ".join(rng.sample(frequent, 40))) for i in range(200)]
+    rows += [(i, " ".join([*(f"rare{i}x{k}" for k in range(50)), text, *(f"rare{i}y{k}" for k in range(50))])) for i, text in items]
+    found = decontaminate.benchmark_matches(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(i, i) for i, _ in items} <= {(r.doc_id, r.item_id) for r in found.filter("covered = 1").collect()}
+
+
 def test_common_length_is_that_of_the_longest_common_subsequence():
     import numpy as np
     rng = random.Random(1)
