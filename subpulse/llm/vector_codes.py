@@ -119,7 +119,7 @@ def _moved(state: DataFrame, books: np.ndarray) -> np.ndarray:
     total = np.zeros(books.shape[:2] + (books.shape[2] + 1,), np.int64).ravel()
     for slot, value in slots.groupBy("slot").agg(F.sum("value")).collect():
         total[slot] = value
-    total = total.reshape(*books.shape[:2], -1)
+    total = total.reshape(*books.shape[:2], books.shape[2] + 1)
     count = total[:, :, -1:]
     return np.where(count > 0, total[:, :, :-1] // np.maximum(count, 1), books)
 
