@@ -6,6 +6,7 @@ rows of a key together and null keys meet like any other. The outcome is one row
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -18,7 +19,8 @@ def reconcile(name: str, left: DataFrame, right: DataFrame, keys: Sequence[str],
 
     ``right`` is cast to the types of ``left``. Numbers differ if they are farther apart
     than ``tolerance``; a null differs from everything but a null. ``largest_gap`` is the
-    largest distance between two numbers, or null if no two were compared. A key that one
+    largest distance between two numbers, infinite if a number met a null, and null if no
+    number was compared. A key that one
     side holds more than once can't be compared and makes the check fail.
     """
     typed = right.select(*[F.col(c).cast(left.schema[c].dataType).alias(c) for c in [*keys, *values]])
@@ -31,9 +33,8 @@ def reconcile(name: str, left: DataFrame, right: DataFrame, keys: Sequence[str],
     for c in values:
         a, b = F.col(f"_left.{c}"), F.col(f"_right.{c}")
         if left.schema[c].dataType.typeName() in ("byte", "short", "integer", "long", "float", "double", "decimal"):
-            gap = F.abs(a.cast("double") - b.cast("double"))
+            gap = F.when(a.isNull() != b.isNull(), math.inf).otherwise(F.abs(a.cast("double") - b.cast("double")))
             gaps.append(gap)
-            changed.append(a.isNull() != b.isNull())
             changed.append(F.coalesce(gap > tolerance, F.lit(False)))
         else:
             changed.append(~a.eqNullSafe(b))

@@ -27,7 +27,8 @@ Result = Callable[[SparkSession, Tables, DataFrame, Stored], DataFrame]
 WORKERS = 6
 
 
-def _stored_inputs(spark: SparkSession, data_dir: str, root: str) -> tuple[Tables, DataFrame]:
+def stored_inputs(spark: SparkSession, data_dir: str, root: str) -> tuple[Tables, DataFrame]:
+    """The normalised core tables and the account mart, written below ``root`` and read back."""
     t = load_tables(spark, data_dir)
     stored = Tables(**{n: write_table(spark, t.get(n), n, f"{root}/_core") for n in config.TABLES})
     mart = write_table(spark, account_mart(stored), "account_mart", f"{root}/_core")
@@ -160,7 +161,7 @@ def _cleaned_results(spark: SparkSession, data_dir: str) -> dict[str, Result]:
 def run_named_queries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the cleaned tables and every named result set, each as a Parquet folder named after it; returns (result, rows, path)."""
     root = output_folder(spark, output_dir, "named_queries", data_dir)
-    t, mart = _stored_inputs(spark, data_dir, root)
+    t, mart = stored_inputs(spark, data_dir, root)
     return _report(spark, _write_all(spark, _cleaned_results(spark, data_dir) | named_results(), t, mart, root))
 
 
@@ -172,7 +173,7 @@ def run_analysis(spark: SparkSession, data_dir: str, output_dir: str | None = No
     (small result tables, collected once).
     """
     root = output_folder(spark, output_dir, "analysis", data_dir)
-    t, mart = _stored_inputs(spark, data_dir, root)
+    t, mart = stored_inputs(spark, data_dir, root)
     results = {"account_features": lambda s, t, m, r: m.select(*MART_COLUMNS)} | _cleaned_results(spark, data_dir)
     written = _write_all(spark, results | analysis_results(spark, mart) | named_results(), t, mart, root)
     headline = {r["metric"]: r["value"] for r in spark.read.parquet(f"{root}/kpi_snapshot").collect()}

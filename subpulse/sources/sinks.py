@@ -38,11 +38,24 @@ def write_table(spark: SparkSession, df: DataFrame, name: str, output_dir: str |
     return spark.read.parquet(path)
 
 
+# A quote inside a value is doubled, so text with quotes, commas and line breaks reads back unchanged.
+CSV_FORM = {"header": "true", "quote": '"', "escape": '"'}
+CSV_ROWS_PER_FILE = 1_000_000
+
+
 def write_csv(df: DataFrame, path: str) -> None:
-    """CSV extract with a header; dates as yyyy-MM-dd, timestamps in UTC."""
-    (df.write.mode("overwrite").option("header", True)
-     .option("dateFormat", "yyyy-MM-dd").option("timestampFormat", "yyyy-MM-dd HH:mm:ss")
-     .csv(path))
+    """Write a folder of CSV files with headers, in place of an earlier one.
+
+    Dates are yyyy-MM-dd, timestamps UTC, booleans true or false, nulls empty. Files have a
+    bounded number of rows, as a reader can't split one whose text holds line breaks.
+    """
+    (df.write.mode("overwrite").options(**CSV_FORM).option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .option("maxRecordsPerFile", CSV_ROWS_PER_FILE).option("dateFormat", "yyyy-MM-dd").option("timestampFormat", "yyyy-MM-dd HH:mm:ss").csv(path))
+
+
+def read_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read what ``write_csv`` wrote, every column as text; empty text comes back as null."""
+    return spark.read.options(**CSV_FORM).option("multiLine", True).option("emptyValue", None).csv(path)
 
 
 def clean_number(v):

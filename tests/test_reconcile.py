@@ -19,7 +19,7 @@ def test_reconcile_reports_each_kind_of_disagreement(spark):
                                    (day[4], "twice", 1, 1.0, "x"), (day[5], "right", 1, 1.0, "x")], schema)
     r = reconcile("demo", left, right, ["month", "feature"], ["n", "v", "plan"]).first()
     assert (r.check, r.keys_on_both_sides, r.keys_only_left, r.keys_only_right, r.repeated_keys) == ("demo", 4, 1, 1, 1)
-    assert (r.differences, r.largest_gap, r.agrees) == (3, 2.0, False)
+    assert (r.differences, r.largest_gap, r.agrees) == (3, math.inf, False)
 
 
 def test_reconcile_agrees_within_tolerance(spark):
