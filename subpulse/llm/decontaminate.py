@@ -72,7 +72,8 @@ def latent_space(passages: DataFrame, weights: np.ndarray, used: np.ndarray, pas
                     at, weight = np.searchsorted(used, words), weights[words] / np.linalg.norm(weights[words])
                     np.add.at(total, at, weight[:, None] * (weight @ basis[at]))
             held = np.flatnonzero(np.abs(total).sum(1))
-            yield pd.DataFrame({"word": held, "values": list(total[held])})
+            if len(held):
+                yield pd.DataFrame({"word": held, "values": list(total[held])})
 
         sums = passages.select("words").mapInPandas(multiply, "word long, values array<float>").select("word", F.posexplode("values").alias("i", "x"))
         summed = sums.groupBy("word", "i").agg(F.sum("x").alias("x")).toArrow()
@@ -106,6 +107,42 @@ def covers(item: np.ndarray, text: np.ndarray) -> float:
     return share if share >= COVERED_WITH_ANSWER and common_length(answer, text) >= ANSWER_COVERED * len(answer) else 0.0
 
 
+class WordFilter:
+    """Finds in bulk which items have enough of their own words in a stretch of text to be covered by it."""
+
+    CHUNK = 2_000_000
+
+    def __init__(self, texts: list[np.ndarray]):
+        self.size = np.array([len(t) for t in texts])
+        self.first = np.cumsum(self.size) - self.size
+        self.known, self.words = np.unique(np.concatenate(texts), return_inverse=True)
+        self.answer = np.maximum(3, self.size // 5)
+
+    def able(self, full: np.ndarray, start: np.ndarray, stop: np.ndarray, item: np.ndarray) -> np.ndarray:
+        """Whether ``full[start:stop]`` holds the words that ``covers`` needs, in any order, for each stretch and item."""
+        at = np.minimum(np.searchsorted(self.known, full), len(self.known) - 1)
+        held = np.flatnonzero(self.known[at] == full)
+        # Every known word with its place as one number, so that one search tells whether it occurs in a stretch.
+        span = len(full) + 1
+        places = np.append(np.sort(at[held] * span + held), np.iinfo(np.int64).max)
+        count = np.concatenate([[0], np.cumsum(self.known[at] == full)])
+        able = count[stop] - count[start] >= COVERED_WITH_ANSWER * self.size[item]
+        # Stretches of one item search for the same words, so they go one after the other.
+        left = np.flatnonzero(able)
+        left = left[np.argsort(item[left], kind="stable")]
+        for some in np.array_split(left, int(self.size[item[left]].sum()) // self.CHUNK + 1) if len(left) else ():
+            size = self.size[item[some]]
+            owner = np.repeat(np.arange(len(some)), size)
+            nth = np.arange(len(owner)) - np.repeat(np.cumsum(size) - size, size)
+            word = self.words[self.first[item[some]][owner] + nth] * span
+            present = places[np.searchsorted(places, word + start[some][owner])] < word + stop[some][owner]
+            share = np.bincount(owner, present, len(some)) / size
+            answer = self.answer[item[some]]
+            answered = np.bincount(owner, present & (nth >= (size - answer)[owner]), len(some))
+            able[some] = (share >= COVERED) | ((share >= COVERED_WITH_ANSWER) & (answered >= ANSWER_COVERED * answer))
+        return able
+
+
 def find_anchors(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Hash (sorted) and item of one sequence of SHORTEST words per item: the one that the fewest items share."""
     size = np.array([len(t) for t in texts])
@@ -134,6 +171,7 @@ def _matches(docs: DataFrame, items: pd.DataFrame, passages: DataFrame, weights:
     latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
     ids, size = items["item_id"].to_numpy(), np.array([len(t) for t in texts])
     anchor, anchored = find_anchors(texts)
+    enough = WordFilter(texts)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
@@ -152,23 +190,41 @@ def _matches(docs: DataFrame, items: pd.DataFrame, passages: DataFrame, weights:
             place, low, times = np.repeat(place, high - low), np.repeat(low, high - low), high - low
             nth = np.arange(len(place)) - np.repeat(np.cumsum(times) - times, times)
             hits = [(place, place + SHORTEST, anchored[low + nth])]
+            # Windows overlap, so words are summed by blocks of STEP. Each row is padded with words of no weight.
+            word = place_of[code]
+            blocks = np.where(count > 0, windows + WINDOW // STEP - 1, 0)
+            first_block = np.cumsum(blocks) - blocks
+            padded = np.full(int(blocks.sum()) * STEP, len(used), np.int32)
+            padded[np.arange(len(word)) + (first_block * STEP - words.first[:-1])[words.row]] = word
+            at = first_block[row] + number
             for some in np.array_split(np.arange(len(row)), len(row) // 4000 + 1) if len(row) else ():
-                # Windows overlap, so each is a difference of running sums.
-                from_, to = begin[some[0]], end[some[-1]]
-                sums = np.zeros((to - from_ + 1, projected.shape[1]))
-                np.cumsum(projected[place_of[code[from_:to]]], axis=0, dtype=float, out=sums[1:])
-                vector = (sums[end[some] - from_] - sums[begin[some] - from_]).astype(np.float32)
+                held = padded[at[some[0]] * STEP:(at[some[-1]] + WINDOW // STEP) * STEP]
+                sums = projected[held].reshape(-1, STEP, projected.shape[1]).sum(1)
+                vector = sum(sums[at[some] - at[some[0]] + i] for i in range(WINDOW // STEP))
+                # The last window of a row ends with it and so may begin inside a block.
+                inside = np.flatnonzero(begin[some] != words.first[row[some]] + number[some] * STEP)
+                vector[inside] = projected[word[begin[some[inside]][:, None] + np.arange(WINDOW)]].sum(1)
                 vector /= np.maximum(np.linalg.norm(vector, axis=1, keepdims=True), 1e-9)
                 window, passage = np.nonzero(vector @ latent.T >= CANDIDATE)
                 hits.append((begin[some[window]], end[some[window]], owner[passage]))
             start, stop, item = (np.concatenate(x) for x in zip(*hits))
             r = words.row[start]
             start, stop = np.maximum(words.first[r], start - size[item]), np.minimum(words.first[r + 1], stop + size[item])
-            # Too few benchmark words in reach can't cover an item.
-            known = np.concatenate([[0], np.cumsum(place_of[code] < len(used))])
-            able = known[stop] - known[start] >= COVERED_WITH_ANSWER * size[item]
+            # Comparing word by word is slow, so stretches that lack the words of their item are left out first:
+            # whole runs of overlapping ones, then those in the runs that are left.
+            order = np.lexsort((stop, start, item))
+            r, start, stop, item = (x[order] for x in (r, start, stop, item))
+            before = [x[:-1] for x in (r, start, stop, item)]
+            new, opens = np.ones(len(r), bool), np.ones(len(r), bool)
+            new[1:] = (start[1:] != before[1]) | (stop[1:] != before[2]) | (item[1:] != before[3])
+            opens[1:] = (r[1:] != before[0]) | (item[1:] != before[3]) | (start[1:] > before[2])
+            first = np.flatnonzero(opens)
+            runs = enough.able(full, start[first], np.maximum.reduceat(stop, first) if len(first) else first, item[first])
+            left = np.flatnonzero(new & runs[np.cumsum(opens) - 1])
+            r, start, stop, item = (x[left] for x in (r, start, stop, item))
+            able = enough.able(full, start, stop, item)
             found: dict = {}
-            for r, a, b, i in set(zip(*(x[able].tolist() for x in (r, start, stop, item)))):
+            for r, a, b, i in zip(*(x[able].tolist() for x in (r, start, stop, item))):
                 share = covers(texts[i], full[a:b])
                 if share > found.get((r, i), 0):
                     found[r, i] = share
