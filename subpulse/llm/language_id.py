@@ -88,6 +88,8 @@ def fit(training: DataFrame, text: str = "text", language: str = "lang", per_lan
 
     rows = (sample.mapInArrow(features, "lang string, values array<double>").repartition(4)
             .select("lang", array_to_vector("values").alias("features")).persist())
+    if rows.isEmpty():  # no labelled text has a letter, so there is nothing to tell languages by
+        return fit(training.limit(0), text, language)
 
     def train(bit: int) -> None:
         positive = [x for x, c in zip(languages, code[:, bit]) if c > 0]

@@ -151,8 +151,11 @@ def fit(labelled: DataFrame) -> dict:
     sampled = {r.toxic: r["count"] for r in sample.groupBy("toxic").count().collect()}
     lexicon, weight = learn_lexicon(sample.filter("toxic = 1"), sample.filter("toxic = 0"), sampled.get(1, 0), sampled.get(0, 0))
     ready = with_features(sample, lexicon, weight).withColumn("label", F.col("toxic").cast("double")).repartition(4).persist()
-    trees = GBTClassifier(maxDepth=3, maxIter=15, stepSize=0.3, seed=11).fit(ready.filter("part < 7"))
-    unseen = trees.transform(ready.filter("part >= 7")).withColumn("raw", vector_to_array("probability")[1])
+    early, late = ready.filter("part < 7"), ready.filter("part >= 7")
+    if ready.select(F.col("part") < 7, "label").distinct().count() < 4:  # few different texts: one side lacks a label
+        early = late = ready
+    trees = GBTClassifier(maxDepth=3, maxIter=15, stepSize=0.3, seed=11).fit(early)
+    unseen = trees.transform(late).withColumn("raw", vector_to_array("probability")[1])
     calibration = IsotonicRegression(featuresCol="raw", labelCol="label").fit(unseen.select("raw", "label"))
     sample.unpersist()
     ready.unpersist()
@@ -164,21 +167,38 @@ def score(docs: DataFrame, model: dict) -> DataFrame:
 
     Every row gets a score; null and empty texts are scored as texts without words.
     Equal calibrated values are ordered by the trees' own output, a thousandth at most.
+    All other columns stay, but for one named ``score``.
     """
     if "rate" in model:
         return docs.drop("text").withColumn("score", F.lit(float(model["rate"])))
     bounded_batches(docs.sparkSession)
-    raw = (model["trees"].transform(with_features(docs, model["lexicon"], model["weight"])).drop("prediction")
+    # The models add columns of their own, so those of the table go by other names meanwhile.
+    names = [c for c in docs.columns if c not in ("text", "score")]
+    renamed = docs.select(*[F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(names)], "text")
+    raw = (model["trees"].transform(with_features(renamed, model["lexicon"], model["weight"])).drop("prediction")
            .withColumn("raw", vector_to_array("probability")[1]))
-    return (model["calibration"].transform(raw).withColumn("score", 0.999 * F.col("prediction") + 0.001 * F.col("raw"))
-            .drop("features", "rawPrediction", "probability", "prediction", "raw"))
+    return model["calibration"].transform(raw).select(*[F.col(f"c{i}").alias(c) for i, c in enumerate(names)],
+                                                      (0.999 * F.col("prediction") + 0.001 * F.col("raw")).alias("score"))
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """text and toxic of at most about SAMPLE_TOXIC and SAMPLE_CLEAN rows of ``docs`` that ``labels`` (doc_id, toxic) covers.
+
+    Rows are picked by a hash of their id, so only ids meet the labels, and only the texts of
+    the sample are read.
+    """
+    known = docs.select("doc_id").join(labels, "doc_id")
+    counts = {r.toxic: r["count"] for r in known.groupBy("toxic").count().collect()}
+    share = F.when(F.col("toxic") == 1, SAMPLE_TOXIC / max(counts.get(1, 0), 1)).otherwise(SAMPLE_CLEAN / max(counts.get(0, 0), 1))
+    picked = known.distinct().filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < share * 1_000_003)
+    return docs.join(F.broadcast(picked), "doc_id").select("text", "toxic")
 
 
 def score_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document; one document in three is held out of training."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
     held_out = share_of("doc_id", 3) == 1
-    labels = table(spark, folder, "labels").filter("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    model = fit(docs.filter(~held_out).join(labels, "doc_id"))
+    labels = table(spark, folder, "labels").filter("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    model = fit(labelled_sample(docs.filter(~held_out), labels))
     return score(docs, model).select("doc_id", held_out.alias("held_out"), "score",
                                      (F.col("score") >= 0.7).cast("int").alias("predicted"))
