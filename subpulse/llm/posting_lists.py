@@ -4,8 +4,14 @@ Centroids are fitted on a bounded sample, with a penalty that keeps clusters of
 similar size. Every vector is posted to its nearest centroid, and also to others
 about as near, so neighbours just across a boundary are found. A graph over the
 centroids, held in memory by every task, finds the lists near a vector; a query
-reads those whose distance stays within a ratio of the nearest one's. Long lists
-are split, and each part returns its best rows for each query.
+reads those whose distance stays within a ratio of the nearest one's. The ratio is
+measured: for some of the table's own queries all vectors are compared, and the lists
+that hold the true neighbours tell how far one has to look.
+
+Long lists are split, and each part returns its best rows for each query. A query's
+nearest list is read first. Its k-th score is the least that rows of other lists must
+reach, so those return next to nothing. Queries whose lists hold fewer than k rows are
+compared with all vectors.
 
 Inner products are turned into distances by one more dimension, which gives all
 vectors the same length.
@@ -14,6 +20,7 @@ vectors the same length.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -27,7 +34,8 @@ from subpulse.llm.words import table
 SAMPLE = 20_000
 LIST_ROWS, MOST_LISTS = 200, 4096
 COPIES, COPY_RATIO = 2, 1.05
-PROBE_RATIO = 1.16
+TRIALS, RECALL = 200, 0.97
+BLOCK_QUERIES = 1000
 NEIGHBOURS, BEAM = 24, 16
 PART_ROWS = 5_000
 
@@ -107,6 +115,46 @@ def search_graph(points: np.ndarray, centroids: np.ndarray, graph: np.ndarray, r
     return np.concatenate([r for r, _ in found]), np.concatenate([c for _, c in found])
 
 
+def _compare_all(rows: DataFrame, queries: list, k: int) -> DataFrame:
+    """query_id, vec_id, score, embedding: the k best of all rows for each of a block of queries (rows with vec_id and embedding)."""
+    asked, ids = np.array([q.embedding for q in queries]), np.array([q.vec_id for q in queries])
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        score, found = np.full((len(ids), k), -np.inf), np.zeros((len(ids), k), np.int64)
+        held = np.zeros((len(ids), k, asked.shape[1]))
+        for batch in batches:
+            for begin in range(0, batch.num_rows, 4000):
+                part = batch.slice(begin, 4000)
+                x, names = _matrix(part.column("embedding")), part.column("vec_id").to_numpy()
+                new = asked @ x.T
+                row, column = np.nonzero(ids[:, None] == names[None])
+                own = (asked[row] == x[column]).all(1)
+                new[row[own], column[own]] = -np.inf
+                top = np.argsort(-new, axis=1, kind="stable")[:, :k]
+                both = np.concatenate([score, np.take_along_axis(new, top, 1)], axis=1)
+                named = np.concatenate([found, names[top]], axis=1)
+                best = np.lexsort((named, -both), axis=1)[:, :k]
+                held = np.take_along_axis(np.concatenate([held, x[top]], axis=1), best[:, :, None], 1)
+                score, found = np.take_along_axis(both, best, 1), np.take_along_axis(named, best, 1)
+        query, at = np.nonzero(np.isfinite(score))
+        yield pa.RecordBatch.from_arrays([pa.array(ids[query]), pa.array(found[query, at]), pa.array(score[query, at]),
+                                          pa.array(list(held[query, at]), pa.list_(pa.float64()))], ["query_id", "vec_id", "score", "embedding"])
+
+    best = rows.select("vec_id", "embedding").mapInArrow(search, "query_id long, vec_id long, score double, embedding array<double>")
+    return best.selectExpr("*", "row_number() over (partition by query_id order by score desc, vec_id) as place").filter(F.col("place") <= k).drop("place")
+
+
+def needed_ratio(queries: np.ndarray, owner: np.ndarray, row: np.ndarray, lists: np.ndarray, centroids: np.ndarray) -> float:
+    """Smallest distance ratio at which queries read lists that hold a share RECALL of their neighbours.
+
+    Neighbour i belongs to query ``owner[i]``; it is posted to the lists ``lists[row == i]``.
+    """
+    far = np.sqrt(_distances(queries, centroids))
+    ratio = np.full(len(owner), np.inf)
+    np.minimum.at(ratio, row, far[owner[row], lists] / np.maximum(far.min(1)[owner[row]], 1e-12))
+    return max(1.0, float(np.quantile(ratio, RECALL, method="higher"))) + 1e-9 if len(ratio) else 1.0
+
+
 def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy().astype(float).reshape(len(column), -1)
 
@@ -115,7 +163,7 @@ def nearest(vectors: DataFrame, is_query: str, k: int = 20) -> DataFrame:
     """query_id, rank, vec_id, score: the k rows with the largest inner product found for each query.
 
     ``vectors`` has vec_id and embedding; ``is_query`` is an SQL condition on vec_id. The
-    query's own id is no candidate. Null and zero vectors, and those with null or
+    query's own row is no candidate. Null and zero vectors, and those with null or
     non-finite components, take no part; nor do vectors of another length than most, or
     null ids. Equal scores go to the smaller vec_id. Of many equal vectors only the k + 1
     smallest ids can be among the results, so only those are posted. Scores are exact.
@@ -131,28 +179,43 @@ def nearest(vectors: DataFrame, is_query: str, k: int = 20) -> DataFrame:
     rows = rows.filter(F.size("embedding") == lengths.d)
     norm = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda s, x: s + x * x))
     longest = rows.agg(F.max(norm)).first()[0]
-    place = F.pmod(F.xxhash64("embedding"), F.lit(1_000_003))
-    sample = _lift(np.array([r[0] for r in rows.filter(place < min(1.0, SAMPLE / lengths.n) * 1_000_003 + 1).select("embedding").limit(2 * SAMPLE).collect()]), longest)
+    place = F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(1_000_003))
+    picked = rows.filter(place < min(1.0, SAMPLE / lengths.n) * 1_000_003 + 1).select("embedding").limit(2 * SAMPLE).collect() or [rows.select("embedding").first()]
+    sample = _lift(np.array([r[0] for r in picked]), longest)
     lists = int(np.clip(lengths.n // LIST_ROWS, 1, min(MOST_LISTS, max(len(sample) // 4, 1))))
     centroids = fit_centroids(sample, lists)
     graph = build_graph(centroids)
 
+    trials = rows.filter(is_query).orderBy(place, "vec_id").select("vec_id", "embedding").limit(TRIALS).collect()
+    if not trials:
+        return vectors.sparkSession.createDataFrame([], schema)
+    true = _compare_all(rows, trials, k).select("query_id", "embedding").collect()
+    probe_ratio = 1.0
+    if true:
+        number = {t.vec_id: i for i, t in enumerate(trials)}
+        held = search_graph(_lift(np.array([n.embedding for n in true]), longest), centroids, graph, COPY_RATIO, COPIES)
+        probe_ratio = needed_ratio(_aim(np.array([t.embedding for t in trials]), longest), np.array([number[n.query_id] for n in true]), *held, centroids)
+
     def post(batches: Iterator[pa.RecordBatch], query: bool) -> Iterator[pa.RecordBatch]:
-        ratio, most = (PROBE_RATIO, lists) if query else (COPY_RATIO, COPIES)
+        ratio, most = (probe_ratio, lists) if query else (COPY_RATIO, COPIES)
         for batch in batches:
             for begin in range(0, batch.num_rows, 1000):
                 part = batch.slice(begin, 1000)
                 x = _matrix(part.column("embedding"))
-                points = np.pad(x * (longest / np.linalg.norm(x, axis=1, keepdims=True)), ((0, 0), (0, 1))) if query else _lift(x, longest)
-                row, near = search_graph(points, centroids, graph, ratio, most)
-                yield pa.RecordBatch.from_arrays([pa.array(near), *part.take(pa.array(row)).columns], ["list", "vec_id", "embedding"])
+                row, near = search_graph(_aim(x, longest) if query else _lift(x, longest), centroids, graph, ratio, most)
+                # The lists of a point come nearest first.
+                order = np.argsort(row, kind="stable")
+                row, near = row[order], near[order]
+                first = np.ones(len(row), bool)
+                first[1:] = row[1:] != row[:-1]
+                yield pa.RecordBatch.from_arrays([pa.array(near), pa.array(first), *part.take(pa.array(row)).columns], ["list", "first", "vec_id", "embedding"])
 
-    posted = "list long, vec_id long, embedding array<double>"
+    posted = "list long, first boolean, vec_id long, embedding array<double>"
     few = rows.withColumn("copy", F.expr("row_number() over (partition by embedding order by vec_id)")).filter(F.col("copy") <= k + 1).drop("copy")
-    postings = stored(few.mapInArrow(lambda b: post(b, False), posted), "postings")
+    postings = stored(few.mapInArrow(lambda b: post(b, False), posted), "postings").drop("first")
     parts = postings.groupBy("list").agg(F.ceil(F.count("*") / PART_ROWS).alias("parts"))
     split = postings.join(parts, "list").withColumn("part", F.pmod(F.xxhash64("vec_id"), F.col("parts"))).drop("parts")
-    asked = rows.filter(is_query).mapInArrow(lambda b: post(b, True), posted)
+    asked = stored(rows.filter(is_query).mapInArrow(lambda b: post(b, True), posted), "queries")
     asked = asked.join(parts, "list").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts")
 
     def best(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
@@ -163,14 +226,30 @@ def nearest(vectors: DataFrame, is_query: str, k: int = 20) -> DataFrame:
             for begin in range(0, len(left), 500):
                 some = left.iloc[begin:begin + 500]
                 score = np.stack(some["embedding"]) @ matrix.T
-                score[some["vec_id"].to_numpy()[:, None] == ids[None]] = -np.inf
+                row, column = np.nonzero(some["vec_id"].to_numpy()[:, None] == ids[None])
+                own = (np.stack(some["embedding"])[row] == matrix[column]).all(1)
+                score[row[own], column[own]] = -np.inf
+                score[score < some["least"].to_numpy()[:, None]] = -np.inf
                 top = np.argsort(-score, axis=1, kind="stable")[:, :k]
                 value = np.take_along_axis(score, top, 1)
                 row, column = np.nonzero(np.isfinite(value))
                 found.append(pd.DataFrame({"query_id": some["vec_id"].to_numpy()[row], "vec_id": ids[top[row, column]], "score": value[row, column]}))
         return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
 
-    found = asked.groupBy("list", "part").cogroup(split.groupBy("list", "part")).applyInPandas(best, "query_id long, vec_id long, score double")
+    def search(queries: DataFrame) -> DataFrame:
+        found = queries.groupBy("list", "part").cogroup(split.groupBy("list", "part")).applyInPandas(best, "query_id long, vec_id long, score double")
+        return found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+
+    nearby = stored(search(asked.filter("first").withColumn("least", F.lit(float("-inf")))), "nearby")
+    ranked = nearby.selectExpr("query_id", "score", "row_number() over (partition by query_id order by score desc) as place")
+    least = ranked.filter(F.col("place") == k).select(F.col("query_id").alias("vec_id"), F.col("score").alias("least"))
+    others = asked.filter("not first").join(least, "vec_id", "left").withColumn("least", F.coalesce("least", F.lit(float("-inf"))))
+    found = stored(nearby.union(search(others)).groupBy("query_id", "vec_id").agg(F.max("score").alias("score")), "found")
+
+    enough = found.groupBy(F.col("query_id").alias("vec_id")).count().filter(F.col("count") >= k)
+    short = rows.filter(is_query).join(enough, "vec_id", "left_anti").select("vec_id", "embedding").toLocalIterator()
+    while block := list(islice(short, BLOCK_QUERIES)):
+        found = found.union(stored(_compare_all(rows, block, k).select("query_id", "vec_id", "score"), "compared"))
     found = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     return found.selectExpr("query_id", "row_number() over (partition by query_id order by score desc, vec_id) as rank", "vec_id", "score").filter(F.col("rank") <= k)
 
@@ -180,6 +259,11 @@ def _lift(x: np.ndarray, longest: float) -> np.ndarray:
     return np.concatenate([x, np.sqrt(np.maximum(longest**2 - (x * x).sum(1), 0))[:, None]], axis=1)
 
 
+def _aim(x: np.ndarray, longest: float) -> np.ndarray:
+    """Queries among lifted vectors: as long as the longest, without a part in the added dimension."""
+    return np.pad(x * (longest / np.linalg.norm(x, axis=1, keepdims=True)), ((0, 0), (0, 1)))
+
+
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Twenty nearest embeddings for every twentieth one."""
     return nearest(table(spark, folder, "embeddings"), "vec_id % 20 = 0")
