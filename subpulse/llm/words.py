@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 2_000_000
-BATCH_BYTES = 32_000_000
+BATCH_BYTES = 8_000_000
 
 # White space in the word pattern [^\x20\x09-\x0D]+.
 WORD_BYTES = np.ones(256, dtype=bool)
