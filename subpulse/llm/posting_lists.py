@@ -9,8 +9,8 @@ measured: for some of the table's own queries all vectors are compared, and the
 that hold the true neighbours tell how far one has to look.
 
 Long lists are split, and each part returns its best rows for each query. A query's
-nearest list is read first. Its k-th score is the least that rows of other lists must
-reach, so those return next to nothing. Queries whose lists hold fewer than k rows are
+few nearest lists are read first. Their k-th score is the least that rows of other
+lists must reach, so those return next to nothing. Queries whose lists hold fewer than k rows are
 compared with all vectors.
 
 Inner products are turned into distances by one more dimension, which gives all
@@ -35,7 +35,7 @@ SAMPLE = 20_000
 LIST_ROWS, MOST_LISTS = 200, 4096
 COPIES, COPY_RATIO = 2, 1.05
 TRIALS, RECALL = 200, 0.97
-BLOCK_QUERIES = 1000
+FIRST_LISTS, BLOCK_QUERIES = 8, 1000
 NEIGHBOURS, BEAM = 24, 16
 PART_ROWS = 5_000
 
@@ -206,8 +206,7 @@ def nearest(vectors: DataFrame, is_query: str, k: int = 20) -> DataFrame:
                 # The lists of a point come nearest first.
                 order = np.argsort(row, kind="stable")
                 row, near = row[order], near[order]
-                first = np.ones(len(row), bool)
-                first[1:] = row[1:] != row[:-1]
+                first = np.arange(len(row)) - np.searchsorted(row, row) < FIRST_LISTS
                 yield pa.RecordBatch.from_arrays([pa.array(near), pa.array(first), *part.take(pa.array(row)).columns], ["list", "first", "vec_id", "embedding"])
 
     posted = "list long, first boolean, vec_id long, embedding array<double>"

@@ -97,11 +97,11 @@ def test_repeated_windows_match_brute_force(docs, texts):
 def test_repeated_lines_go_and_the_rest_stays_byte_for_byte(spark):
     rng = random.Random(2)
     block = "".join(f"shared line {i}\n" for i in range(40))
-    rows = [(i, "".join(f"{x}\n" for x in words(rng, 5)) + block + "own end") for i in range(6)] + [(7, None), (8, ""), (9, "\n\n"), (10, "one line")]
+    rows = [(i, "".join(f"{x}\n" for x in words(rng, 5)) + block + f"own end {i}") for i in range(6)] + [(7, None), (8, ""), (9, "\n\n"), (10, "one line")]
     found = {r.doc_id: r for r in repeated_lines.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert found[0].text == rows[0][1] and found[0].n_removed == 0
     for i in range(1, 6):
-        assert found[i].n_removed >= 30 and found[i].text.endswith("own end")
+        assert found[i].n_removed >= 30 and found[i].text.endswith(f"own end {i}")
         assert found[i].n_lines - found[i].n_removed == len([x for x in found[i].text.split("\n") if x])
         assert found[i].text.startswith("".join(rows[i][1].splitlines(True)[:3]))
     assert [found[i].text for i in (7, 8, 9, 10)] == ["", "", "\n\n", "one line"]
