@@ -26,23 +26,11 @@ def share(cond: Column) -> Column:
     return F.avg(cond.cast("int")).cast("double")
 
 
-def count_true(cond: Column) -> Column:
-    return F.count_if(F.coalesce(cond, F.lit(False))).cast("long")
-
-
 def quarter_label(d: Column) -> Column:
     """'2024Q1' style quarter label of a date."""
     return F.concat(F.year(d).cast("string"), F.lit("Q"), F.quarter(d).cast("string"))
 
 
-def quarter_start(d: Column) -> Column:
-    return F.trunc(d, "quarter")
-
-
-def month_start(d: Column) -> Column:
-    return F.trunc(d, "month")
-
-
 def bool_text(c: Column) -> Column:
     """Booleans as 'true' / 'false' (null stays null)."""
     return F.when(c, F.lit("true")).when(~c, F.lit("false"))
@@ -78,10 +66,3 @@ def band(value: Column, p25: Column, p50: Column, p75: Column,
             .when(value < p50, F.lit(labels[1]))
             .when(value < p75, F.lit(labels[2]))
             .otherwise(F.lit(labels[3])))
-
-
-def first_of_each_key(key_cols: list[str], order_col: str) -> Column:
-    """True on rows that are not the first (by order_col) of their key group."""
-    from pyspark.sql import Window
-    w = Window.partitionBy(*key_cols).orderBy(F.col(order_col).asc_nulls_last())
-    return F.row_number().over(w) > 1

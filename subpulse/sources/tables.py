@@ -9,7 +9,6 @@ is ever dropped by normalisation.
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from subpulse import config
+from subpulse.sources.files import exists
 
 S, D, I, B, TS = T.StringType(), T.DateType(), T.IntegerType(), T.BooleanType(), T.TimestampType()
 
@@ -88,11 +88,11 @@ def temporal_columns(table: str) -> list[str]:
     return [f.name for f in SCHEMAS[table].fields if isinstance(f.dataType, TEMPORAL_TYPES)]
 
 
-def _table_path(base: str, table: str) -> tuple[str, str]:
+def _table_path(spark: SparkSession, base: str, table: str) -> tuple[str, str]:
     base = base.rstrip("/")
     for fmt in ("parquet", "csv"):
         path = f"{base}/{table}.{fmt}"
-        if "://" in base or os.path.exists(path):
+        if exists(spark, path):
             return path, fmt
     return f"{base}/{table}.parquet", "parquet"
 
@@ -106,7 +106,7 @@ def read_raw(spark: SparkSession, base: str, table: str, fmt: str | None = None)
     ``__raw_<column>`` column so the audit can count parse failures.
     """
     schema = SCHEMAS[table]
-    path, found = _table_path(base, table)
+    path, found = _table_path(spark, base, table)
     fmt = fmt or found
     if fmt == "csv":
         text = spark.read.option("header", True).option("multiLine", True).option("escape", '"').schema(
