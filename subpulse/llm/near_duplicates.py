@@ -8,8 +8,9 @@ coordinates; sets as similar as 0.8 agree less often a few times in a million.
 - Prefix: of a class's n values that any other class shares, two classes with
   MATCHES agreements must meet in the n - MATCHES + 1 least frequent ones. Only
   those are posted, so values that very many documents share are skipped.
-- Overlap: shingles that only one posted class has can't be shared. Pairs whose other
-  shingles are too few for the required similarity are never formed.
+- Skip: a class that meets others only in posting lists of a few classes, and agrees with
+  none of them often enough, has no link. Its full set is never read. Nor are pairs formed
+  whose sets differ too much in size.
 - Merging: within a posting list every member is first compared with one pivot.
   Confirmed links join classes to components. Then every class outside a large
   component that might link to it is searched in an index of the component's members,
@@ -35,6 +36,7 @@ from subpulse.llm.words import LOWER, Sequences, bounded_batches, find_words, mi
 
 COORDINATES, MATCHES = 64, 35
 LARGE, PART = 64, 1000
+FEW = 16
 _SEEDS = np.random.default_rng(5).integers(1, 2**63, (2, COORDINATES), dtype=np.int64).astype(np.uint64)
 
 
@@ -134,29 +136,30 @@ def _tokens(classes: DataFrame) -> DataFrame:
 
 
 def _posts(classes: DataFrame) -> DataFrame:
-    """token, node: each class under the least frequent of its coordinate values, as many as the prefix rule asks for."""
+    """token, node, n, shared, holders: each class under the least frequent of its coordinate values, as many as the prefix rule asks for.
+
+    n is the size of the class's set, shared the number of its values that other classes
+    have too, and holders the number of classes with this value.
+    """
     values = _tokens(classes)
-    shared = values.groupBy("token").agg(F.count("*").alias("n")).filter("n > 1")
-    ordered = values.join(shared, "token").groupBy("node").agg(F.array_sort(F.collect_list(F.struct("n", "token"))).alias("x"))
+    shared = values.groupBy("token").agg(F.count("*").alias("holders")).filter("holders > 1")
+    ordered = values.join(shared, "token").groupBy("node").agg(F.array_sort(F.collect_list(F.struct("holders", "token"))).alias("x"))
     prefix = F.slice("x", 1, F.size("x") - (MATCHES - 1))
-    return ordered.filter(F.size("x") >= MATCHES).select("node", F.explode(prefix).alias("p")).select("p.token", "node")
+    posts = ordered.filter(F.size("x") >= MATCHES).select("node", F.size("x").alias("shared"), F.explode(prefix).alias("p"))
+    return posts.join(classes.select("node", F.col("n_shingles").alias("n")), "node").select("p.token", "node", "n", "shared", "p.holders")
 
 
-def _overlaps(sets: DataFrame) -> DataFrame:
-    """node, n, shared: the size of each set, and how many of its members another set has too."""
+def _linkable(posts: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """``posts`` of the classes that may have a link.
 
-    def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for begin in range(0, batch.num_rows, 200):
-                part = batch.slice(begin, 200)
-                found = [np.frombuffer(m.as_buffer(), np.int64) for m in part.column("members")]
-                nodes = np.repeat(part.column("node").to_numpy(), [len(m) for m in found])
-                yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(np.concatenate(found))], ["node", "member"])
-
-    owners = sets.mapInArrow(members, "node long, member long").groupBy("member").agg(F.min("node").alias("node"), F.max("node").alias("other"))
-    alone = owners.filter("node = other").groupBy("node").agg(F.count("*").alias("alone"))
-    sizes = sets.select("node", (F.length("members") / 8).cast("long").alias("n")).distinct()
-    return sizes.join(alone, "node", "left").select("node", "n", (F.col("n") - F.coalesce("alone", F.lit(0))).alias("shared"))
+    Values that few classes hold are paired at once; their classes stay if their signatures
+    agree. Classes under a value with more than FEW holders stay unseen.
+    """
+    few = posts.filter(F.col("holders") <= FEW).select("token", F.struct("node", "n").alias("x"))
+    pairs = few.join(few.withColumnRenamed("x", "y"), "token").filter(f"x.node < y.node and {_able(percent)}")
+    near = _agreeing(pairs.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct(), classes)
+    nodes = near.select(F.explode(F.array("a", "b")).alias("node")).union(posts.filter(F.col("holders") > FEW).select("node"))
+    return posts.join(nodes.distinct(), "node", "left_semi").drop("holders")
 
 
 def _with_roots(frame: DataFrame, roots: DataFrame | None) -> DataFrame:
@@ -166,14 +169,14 @@ def _with_roots(frame: DataFrame, roots: DataFrame | None) -> DataFrame:
 
 
 def _able(percent: int) -> str:
-    """SQL condition: two sets x and y have enough shared members for the required similarity."""
-    return f"{100 + percent} * least(x.shared, y.shared) >= {percent} * (x.n + y.n)"
+    """SQL condition: the sizes of two sets x and y allow the required similarity."""
+    return f"100 * least(x.n, y.n) >= {percent} * greatest(x.n, y.n)"
 
 
 def _pivot_pairs(posts: DataFrame, turn: int, percent: int) -> DataFrame:
     """Each member of a posting list with the list's pivot, if they lie in two components."""
-    order = F.struct(-F.col("shared") / F.col("n"), F.xxhash64("node", F.col("token") % 8, F.lit(turn)))
-    member = F.struct("node", "root", "n", "shared")
+    order = F.struct(-F.col("shared"), F.xxhash64("node", F.col("token") % 8, F.lit(turn)))
+    member = F.struct("node", "root", "n")
     pivots = posts.groupBy("token").agg(F.min_by(member, order).alias("y"))
     return (posts.select("token", member.alias("x")).join(pivots, "token").filter(f"x.root <> y.root and {_able(percent)}")
             .select(F.col("y.node").alias("a"), F.col("x.node").alias("b")).distinct())
@@ -225,7 +228,7 @@ def _mixed_pairs(posts: DataFrame, percent: int) -> DataFrame:
         F.max_by("root", F.struct("n", "root")).alias("main"), F.count("*").alias("parts")).filter("parts > 1")
     mixed = posts.join(parts.select("token", "main"), "token")
     mixed = mixed.join(mixed.groupBy("node").agg(F.collect_set("token").alias("tokens")), "node").select(
-        "token", F.struct("node", "root", "n", "shared", "main", "tokens").alias("y"))
+        "token", F.struct("node", "root", "n", "main", "tokens").alias("y"))
     few = mixed.filter("y.root <> y.main").select("token", F.col("y").alias("x"))
     same = F.expr(f"l.token = r.token and x.root <> y.root and (y.root = y.main or x.node < y.node) and {_able(percent)} "
                   "and l.token = array_min(array_intersect(x.tokens, y.tokens))")
@@ -245,12 +248,11 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     bounded_batches(docs.sparkSession)
     rows = stored(sketch(docs, n), "sketches")
     classes = stored(rows.filter("n_shingles > 0").groupBy("class_key").agg(
-        F.min("doc_id").alias("first_id"), F.any_value("signature").alias("signature"))
+        F.min("doc_id").alias("first_id"), F.any_value("signature").alias("signature"), F.any_value("n_shingles").alias("n_shingles"))
         .withColumn("node", F.monotonically_increasing_id()), "classes")
-    posts = stored(_posts(classes), "posts")
+    posts = stored(_linkable(stored(_posts(classes), "posts"), classes, percent), "posts")
     posted = classes.join(posts.select("node").distinct(), "node", "left_semi")
     sets = stored_by(_full_sets(docs, posted, n), "node", "sets")
-    posts = stored(posts.join(_overlaps(sets).filter(f"100 * shared >= {percent} * n"), "node"), "posts")
 
     roots = None
     for turn in range(2):
@@ -258,8 +260,7 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
         confirmed = _confirm(near.groupBy("b").agg(F.max_by("a", F.struct("matches", "a")).alias("a")), sets, percent)
         roots = stored(connected(confirmed, roots), "roots")
     large = stored(roots.groupBy("root").agg(F.count("*").alias("n")).filter(F.col("n") >= LARGE), "large")
-    able = classes.join(posts.select("node").distinct(), "node", "left_semi")
-    into_large = _component_links(able, large, roots, sets, percent)
+    into_large = _component_links(posted, large, roots, sets, percent)
     others = _with_roots(posts, roots).join(large, "root", "left_anti")
     between = _confirm(_agreeing(_mixed_pairs(others, percent), classes), sets, percent)
     roots = stored(connected(into_large.union(between), roots), "roots")
