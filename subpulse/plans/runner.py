@@ -15,7 +15,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 
 from subpulse import config
-from subpulse.plans import (adoption, churn, funnel, insights, kpis, model, quality, retention, segments,
+from subpulse.plans import (adoption, churn, funnel, headline, insights, kpis, model, quality, retention, segments,
                             statistics, usage)
 from subpulse.plans.cleaning import clean_all
 from subpulse.plans.mart import MART_COLUMNS, account_mart
@@ -46,7 +46,7 @@ def named_results() -> dict[str, Result]:
         "dq_churn_status_crosstab": lambda s, t, m, r: quality.churn_status_crosstab_of(t),
         "account_history_checks": lambda s, t, m, r: quality.account_history_checks_of(t),
         "iqr_outlier_counts": lambda s, t, m, r: quality.iqr_outliers_of(t),
-        "kpi_snapshot": lambda s, t, m, r: kpis.headline_kpis(s, t),
+        "kpi_snapshot": lambda s, t, m, r: headline.headline_of(s, t, m),
         "kpi_monthly": lambda s, t, m, r: kpis.monthly_kpis(s, t).select(*kpis.KPI_MONTHLY_COLUMNS),
         "kpi_mrr_by_plan_snapshot": lambda s, t, m, r: kpis.mrr_by_plan(t.subscriptions),
         "kpi_mrr_by_channel_snapshot": lambda s, t, m, r: kpis.mrr_by_channel(t),
@@ -176,11 +176,11 @@ def run_analysis(spark: SparkSession, data_dir: str, output_dir: str | None = No
     t, mart = stored_inputs(spark, data_dir, root)
     results = {"account_features": lambda s, t, m, r: m.select(*MART_COLUMNS)} | _cleaned_results(spark, data_dir)
     written = _write_all(spark, results | analysis_results(spark, mart) | named_results(), t, mart, root)
-    headline = {r["metric"]: r["value"] for r in spark.read.parquet(f"{root}/kpi_snapshot").collect()}
+    figures = {r["metric"]: r["value"] for r in spark.read.parquet(f"{root}/kpi_snapshot").collect()}
     battery = {r["test_id"]: {"statistic": r["statistic"], "p_value": r["p_value"], "p_holm": r["p_holm"]}
                for r in spark.read.parquet(f"{root}/hypothesis_test_battery").collect()}
     models = {r["model"]: {"cv_roc_auc_mean": r["cv_roc_auc_mean"], "test_roc_auc": r["test_roc_auc"]}
               for r in spark.read.parquet(f"{root}/churn_model_evaluation").collect()}
-    write_metrics_json(spark, {"headline": headline, "tests": battery, "models": models}, f"{root}/key_metrics")
+    write_metrics_json(spark, {"headline": figures, "tests": battery, "models": models}, f"{root}/key_metrics")
     written.append(("key_metrics", 1, f"{root}/key_metrics"))
     return _report(spark, written)
