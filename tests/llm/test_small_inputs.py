@@ -41,3 +41,14 @@ def test_neighbours_among_equal_vectors(spark):
     equal = spark.range(500).select(F.col("id").alias("vec_id"), F.array(F.lit(1.0), F.lit(2.0)).alias("embedding"))
     found = posting_lists.nearest(equal, "vec_id = 0", k=3).orderBy("rank").collect()
     assert [(r.vec_id, r.score) for r in found] == [(1, 5.0), (2, 5.0), (3, 5.0)]
+
+
+def test_no_list_within_the_ratio_is_missed_when_many_are():
+    centroids, points = np.random.default_rng(5).standard_normal((400, 8)), np.random.default_rng(6).standard_normal((30, 8))
+    far = np.linalg.norm(points[:, None] - centroids[None], axis=2)
+    near = far <= 1.6 * far.min(1)[:, None]
+    row, found = posting_lists.search_graph(points, centroids, posting_lists.build_graph(centroids), 1.6, 400)
+    many = near.sum(1) > posting_lists.BEAM
+    got = np.zeros_like(near)
+    got[row, found] = True
+    assert many.sum() > 5 and (got[many] == near[many]).all()
