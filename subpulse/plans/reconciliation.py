@@ -77,7 +77,7 @@ def _range_wise(df, value, probs, names, group):
 def reconciliation_of(spark: SparkSession, data_dir: str) -> DataFrame:
     t = load_tables(spark, data_dir)
     stream = usage_monthly_stream(spark, data_dir)
-    batch = feature_monthly_of(t.feature_usage)
+    batch = feature_monthly_of(t.usage)
     checks = [reconcile("streaming vs batch monthly feature usage", stream, batch, ["feature_name", "month"],
                         ["usage_events", "total_usage_count", "total_errors"])]
     mart = account_mart(t)
