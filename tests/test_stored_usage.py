@@ -5,7 +5,9 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from subpulse.plans.cleaning import constraint_flags
+from subpulse.plans.mart import usage_by_account_feature
 from subpulse.plans.quality import column_profile_of
+from subpulse.plans.runner import stored_inputs
 from subpulse.sources.tables import SCHEMAS, store_usage, tables_from
 
 
@@ -42,3 +44,18 @@ def test_constraints_are_checked_without_shuffling_whole_rows(spark):
     found = {(r.usage_id, r.v_primary_key, r.v_references_subscription_id_subscriptions) for r in flagged.collect()}
     assert found == {("u1", True, True), ("u2", False, True), ("u3", True, False)} and names[:2] == ["primary_key", "references_subscription_id_subscriptions"]
     assert flagged.count() == 5
+
+
+def test_a_whole_run_sums_usage_by_account_once(spark, tmp_path):
+    day, blank = dt.date(2024, 5, 1), {name: dict.fromkeys(schema.names) for name, schema in SCHEMAS.items()}
+    rows = made_up_tables(spark) | {
+        "accounts": spark.createDataFrame([tuple((blank["accounts"] | {"account_id": "a1", "signup_date": day, "churn_flag": False}).values())], SCHEMAS["accounts"]),
+        "subscriptions": spark.createDataFrame([tuple((blank["subscriptions"] | {"subscription_id": "s1", "account_id": "a1", "start_date": day, "is_trial": False}).values())],
+                                               SCHEMAS["subscriptions"])}
+    for name, df in rows.items():
+        df.write.parquet(f"{tmp_path}/{name}.parquet")
+    t, mart = stored_inputs(spark, str(tmp_path), f"{tmp_path}/out")
+    summed = usage_by_account_feature(t)
+    assert "Exchange" not in summed._jdf.queryExecution().executedPlan().toString()
+    assert {(r.account_id, r.events, r.usage_count) for r in summed.collect()} == {("a1", 1, 3), ("a1", 1, 1)}
+    assert [(r.account_id, r.total_usage_count) for r in mart.collect()] == [("a1", 4)]
