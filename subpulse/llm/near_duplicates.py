@@ -14,7 +14,8 @@ coordinates; sets as similar as 0.8 agree less often a few times in a million.
 - Merging: within a posting list every member is first compared with one pivot.
   Confirmed links join classes to components. Then every class outside a large
   component that might link to it is searched in an index of the component's members,
-  and one link is enough. Lists whose other members lie in one component are skipped;
+  and one link is enough. Lists whose other members lie in one component are skipped.
+  Where more than FEW components meet in a list, its members are searched in the same way;
   in the rest, every pair from two components is compared.
 
 So no list is expanded to all its pairs, and still no link between components is lost.
@@ -190,32 +191,62 @@ def _component_links(posted: DataFrame, large: DataFrame, roots: DataFrame, sets
     parts = large.select("root", F.ceil(F.col("n") / PART).alias("parts"))
     tokens = _with_roots(_tokens(posted), roots)
     held = tokens.join(parts.select("root"), "root", "left_semi").select("token", F.col("root").alias("home")).distinct()
-    asks = tokens.join(held, "token").filter("root <> home").groupBy("node", "home").count().filter(F.col("count") >= MATCHES)
+    asks = tokens.join(held, "token").filter("root <> home").groupBy("node", "home").agg(
+        F.any_value("root").alias("own"), F.count("*").alias("count")).filter(F.col("count") >= MATCHES)
     asks = asks.join(parts.withColumnRenamed("root", "home"), "home").select(
-        "node", F.col("home").alias("root"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")).join(sets, "node")
+        "node", "own", F.col("home").alias("root"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")).join(sets, "node")
     members = roots.join(parts, "root").select("node", "root", F.pmod(F.xxhash64("node"), F.col("parts")).alias("part")).join(sets, "node")
-    members = members.select(F.col("root").alias("home"), F.col("part").alias("home_part"), F.col("node").alias("member"), F.col("members").alias("held"))
+    return _searched(asks.select("node", "own", F.col("root").alias("home"), "part", "members"),
+                     members.select("node", F.col("root").alias("own"), F.col("root").alias("home"), "part", "members"), percent)
+
+
+def _crowded_links(crowded: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that join the components which meet in the posting lists ``crowded`` (token, node, root).
+
+    The classes of a list are searched in an index of its members, so the many pairs of a
+    crowded list that are not similar enough never become rows.
+    """
+    parts = crowded.groupBy("token").agg(F.ceil(F.count("*") / PART).alias("parts"))
+    rows = crowded.select("token", "node", F.col("root").alias("own")).join(parts, "token")
+    asks = rows.select("node", "own", F.col("token").alias("home"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+    members = rows.select("node", "own", F.col("token").alias("home"), F.pmod(F.xxhash64("node"), F.col("parts")).alias("part"))
+    return _searched(asks.join(sets, "node"), members.join(sets, "node"), percent)
+
+
+def _searched(asks: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) from ``asks`` to ``members`` of the same home and part; both have node, own (its component), home, part and members (its full set).
+
+    Components that a link has joined count as one from then on, so there are fewer links than rows.
+    """
 
     def search(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         found = []
         if len(left) and len(right):
             held = [np.frombuffer(m, np.uint64) for m in right["held"]]
             size, nodes = np.array([len(m) for m in held]), right["member"].to_numpy()
+            roots, place = np.unique(right["root"], return_inverse=True)
+            joined = np.arange(len(roots))
             index, owner = np.concatenate(held), np.repeat(np.arange(len(held)), size)
             order = np.argsort(index, kind="stable")
             index, owner = index[order], owner[order]
-            for node, members in zip(left["node"], left["members"]):
+            for node, root, members in zip(left["node"], left["own"], left["members"]):
                 own = np.frombuffer(members, np.uint64)
                 begin, end = np.searchsorted(index, own, "left"), np.searchsorted(index, own, "right")
                 count = end - begin
                 at = np.repeat(begin - np.cumsum(count) + count, count) + np.arange(count.sum())
                 both = np.bincount(owner[at], minlength=len(held))
                 hits = np.flatnonzero(100 * both >= percent * (len(own) + size - both))
+                known = joined[roots == root]
+                hits = hits[~np.isin(joined[place[hits]], known)]
                 if len(hits):
-                    found.append((node, nodes[hits[0]]))
+                    reached, first = np.unique(joined[place[hits]], return_index=True)
+                    found += [(node, nodes[hit]) for hit in hits[first]]
+                    joined[np.isin(joined, reached)] = known[0] if len(known) else reached[0]
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
-    return asks.groupBy("root", "part").cogroup(members.groupBy("home", "home_part")).applyInPandas(search, "a long, b long")
+    index = members.select(F.col("home").alias("list"), F.col("part").alias("list_part"), F.col("node").alias("member"),
+                           F.col("own").alias("root"), F.col("members").alias("held"))
+    return asks.groupBy("home", "part").cogroup(index.groupBy("list", "list_part")).applyInPandas(search, "a long, b long")
 
 
 def _mixed_pairs(posts: DataFrame, percent: int) -> DataFrame:
@@ -261,9 +292,11 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
         roots = stored(connected(confirmed, roots), "roots")
     large = stored(roots.groupBy("root").agg(F.count("*").alias("n")).filter(F.col("n") >= LARGE), "large")
     into_large = _component_links(posted, large, roots, sets, percent)
-    others = _with_roots(posts, roots).join(large, "root", "left_anti")
-    between = _confirm(_agreeing(_mixed_pairs(others, percent), classes), sets, percent)
-    roots = stored(connected(into_large.union(between), roots), "roots")
+    others = stored(_with_roots(posts, roots).join(large, "root", "left_anti"), "others")
+    crowds = others.groupBy("token", "root").count().groupBy("token").count().filter(F.col("count") > FEW).select("token")
+    within = _crowded_links(others.join(crowds, "token", "left_semi"), sets, percent)
+    between = _confirm(_agreeing(_mixed_pairs(others.join(crowds, "token", "left_anti"), percent), classes), sets, percent)
+    roots = stored(connected(into_large.union(within).union(between), roots), "roots")
 
     placed = _with_roots(classes.select("node", "class_key", "first_id"), roots)
     lead = F.struct(F.col("first_id").isNull(), "first_id", "class_key")

@@ -72,6 +72,29 @@ def test_large_component_is_searched_without_losing_a_link(spark):
     assert {r.doc_id: r.component_id for r in found.collect()} == dict(enumerate(root))
 
 
+def test_many_similar_texts_without_links_are_not_paired(spark, monkeypatch):
+    rng, paired, pairs = random.Random(11), [], near_duplicates._mixed_pairs
+    base, rows = words(rng, 120), []
+    # Made-up variants of one text, each too far from the others, and a close copy of every tenth.
+    for i in range(400):
+        own = list(base)
+        for k in rng.sample(range(120), 10):
+            own[k] = f"edit{i}x{k}"
+        rows.append((i, " ".join(own)))
+        if i % 10 == 0:
+            rows.append((1000 + i, " ".join([*own, "end"])))
+
+    def counted(posts, percent):
+        found = pairs(posts, percent)
+        paired.append(found.count())
+        return found
+
+    monkeypatch.setattr(near_duplicates, "_mixed_pairs", counted)
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), n=2).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i % 1000 for i, _ in rows}
+    assert sum(paired) < 10 * len(rows)
+
+
 def test_drop_near_duplicates_keeps_one_row_of_repeated_rows(spark):
     rows = [(1, "a b c d e f", "en"), (1, "a b c d e f", "en"), (2, "A b c d e f", "en"), (None, "q r s t u v", None), (3, None, "en")]
     kept = near_duplicates.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()
