@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import itertools
 from collections.abc import Iterator
-from multiprocessing.pool import ThreadPool
 
 import numpy as np
 import pyarrow as pa
@@ -99,8 +98,8 @@ def fit(training: DataFrame, text: str = "text", language: str = "lang", per_lan
         model["bias"][bit] = np.clip(found.intercept, -50, 50)
         model["trust"][bit] = max(2 * found.summary.accuracy - 1, 0.01)
 
-    with ThreadPool(4) as pool:  # the fits are many short jobs, which Spark runs side by side
-        pool.map(train, range(code.shape[1]))
+    for bit in range(code.shape[1]):  # one after the other: every pass sends out new weights, and side by side these fill the driver's memory
+        train(bit)
     rows.unpersist()
     return model
 

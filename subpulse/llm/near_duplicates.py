@@ -291,11 +291,13 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
         confirmed = _confirm(near.groupBy("b").agg(F.max_by("a", F.struct("matches", "a")).alias("a")), sets, percent)
         roots = stored(connected(confirmed, roots), "roots")
     large = stored(roots.groupBy("root").agg(F.count("*").alias("n")).filter(F.col("n") >= LARGE), "large")
-    into_large = _component_links(posted, large, roots, sets, percent)
+    # Each search is stored by itself: as one query they would all be planned and run at once, in the driver's memory.
+    into_large = stored(_component_links(posted, large, roots, sets, percent), "links")
     others = stored(_with_roots(posts, roots).join(large, "root", "left_anti"), "others")
-    crowds = others.groupBy("token", "root").count().groupBy("token").count().filter(F.col("count") > FEW).select("token")
-    within = _crowded_links(others.join(crowds, "token", "left_semi"), sets, percent)
-    between = _confirm(_agreeing(_mixed_pairs(others.join(crowds, "token", "left_anti"), percent), classes), sets, percent)
+    crowds = stored(others.groupBy("token", "root").count().groupBy("token").count().filter(F.col("count") > FEW).select("token"), "crowds")
+    within = stored(_crowded_links(others.join(crowds, "token", "left_semi"), sets, percent), "links")
+    mixed = stored(_mixed_pairs(others.join(crowds, "token", "left_anti"), percent), "pairs")
+    between = stored(_confirm(_agreeing(mixed, classes), sets, percent), "links")
     roots = stored(connected(into_large.union(within).union(between), roots), "roots")
 
     placed = _with_roots(classes.select("node", "class_key", "first_id"), roots)
