@@ -33,7 +33,7 @@ def extracts(spark: SparkSession, t: Tables, mart: DataFrame) -> dict[str, Calla
         "feature_summary": lambda: adoption.feature_summary_of(t),
         "feature_adoption_by_plan": lambda: adoption_by_plan_long(t),
         "usage_monthly_overall": lambda: usage.usage_monthly_of(t),
-        "feature_usage_monthly": lambda: usage.feature_monthly_of(t.usage),
+        "feature_usage_monthly": lambda: usage.feature_monthly(t),
         "monthly_kpis": lambda: kpis.monthly_kpis(spark, t).select(*kpis.KPI_MONTHLY_COLUMNS),
         "funnel_overall": lambda: stages(True),
         "funnel_by_segment": lambda: stages(False),

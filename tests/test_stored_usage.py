@@ -4,11 +4,12 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from subpulse.plans.cleaning import constraint_flags
-from subpulse.plans.mart import usage_by_account_feature
+from subpulse.plans import adoption, insights, quality, usage
+from subpulse.plans.cleaning import clean_all, constraint_flags
+from subpulse.plans.mart import owned_usage, usage_by_account_feature
 from subpulse.plans.quality import column_profile_of
 from subpulse.plans.runner import stored_inputs
-from subpulse.sources.tables import SCHEMAS, store_usage, tables_from
+from subpulse.sources.tables import SCHEMAS, load_tables, store_usage, tables_from
 
 
 def made_up_tables(spark):
@@ -59,3 +60,41 @@ def test_a_whole_run_sums_usage_by_account_once(spark, tmp_path):
     assert "Exchange" not in summed._jdf.queryExecution().executedPlan().toString()
     assert {(r.account_id, r.events, r.usage_count) for r in summed.collect()} == {("a1", 1, 3), ("a1", 1, 1)}
     assert [(r.account_id, r.total_usage_count) for r in mart.collect()] == [("a1", 4)]
+
+
+def owned_tables(spark):
+    """Made-up usage of three subscriptions, one unknown and one without an id; a subscription and an account come twice."""
+    def table(name, *rows):
+        return spark.createDataFrame([tuple((dict.fromkeys(SCHEMAS[name].names) | r).values()) for r in rows], SCHEMAS[name])
+
+    day = dt.date(2024, 5, 1)
+    accounts = [dict(account_id=a, signup_date=day + dt.timedelta(days=n), churn_flag=False, industry=i) for n, (a, i) in enumerate([("a1", "FinTech"), ("a2", "EdTech"), ("a2", "EdTech")])]
+    subs = [dict(subscription_id=s, account_id=a, start_date=day, is_trial=False, plan_tier=p, end_date=e)
+            for s, a, p, e in [("s1", "a1", "Pro", None), ("s2", "a1", "Basic", day), ("s3", "a2", "Pro", None), ("s3", "a2", "Pro", day)]]
+    records = [(f"u{n % 50}", ["s1", "s1", "s2", "s3", "s9", None][n % 6], day + dt.timedelta(days=n % 40 - 5), f"feature_{n % 4}", n % 3, None if n % 7 == 0 else n, n % 2, n % 5 == 0) for n in range(60)]
+    return {"accounts": table("accounts", *accounts), "subscriptions": table("subscriptions", *subs), "support_tickets": table("support_tickets", {}),
+            "churn_events": table("churn_events", {}), "feature_usage": spark.createDataFrame(records + records[:9], SCHEMAS["feature_usage"])}
+
+
+def test_cleaning_moves_usage_records_once(spark):
+    cleaned = clean_all(owned_tables(spark))["feature_usage"]
+    plan = cleaned._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(subscription_id") <= 2 and "hashpartitioning(usage_id" not in plan
+    rows = cleaned.collect()
+    # A subscription row and its account's two rows give each record of s3 four times.
+    assert len(rows) == 69 + 3 * sum(r[1] == "s3" for r in owned_tables(spark)["feature_usage"].collect())
+    ids = {r.usage_id for r in rows if r.dq_duplicate_usage_id}
+    assert ids == {f"u{n}" for n in range(10)} and {r.usage_id for r in rows if r.dq_exact_repeat} == {f"u{n}" for n in range(9)}
+
+
+def test_results_from_stored_usage_equal_those_from_the_tables(spark, tmp_path):
+    for name, df in owned_tables(spark).items():
+        df.write.parquet(f"{tmp_path}/{name}.parquet")
+    plain = load_tables(spark, str(tmp_path))
+    stored, _ = stored_inputs(spark, str(tmp_path), f"{tmp_path}/out")
+    assert "Exchange" not in owned_usage(stored)._jdf.queryExecution().executedPlan().toString()
+    results = [usage.usage_monthly_of, usage.feature_monthly, adoption.adoption_by_of, lambda t: adoption.adoption_by_of(t, "industry"), adoption.plan_usage_profile_of,
+               adoption.usage_quarterly_of, insights.data_integrity_of, usage_by_account_feature, quality.referential_integrity_of, lambda t: t.usage, lambda t: t.feature_usage]
+    for result in results:
+        old, new = ([tuple(r) for r in result(t).collect()] for t in (plain, stored))
+        assert sorted(map(repr, old)) == sorted(map(repr, new)) and old
